@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.operators import merge, rollups, sides
+from cuadra.operators import merge, metrics, rollups, sides
 from cuadra.sources.tables import read_table
 
 
@@ -148,3 +148,8 @@ def client_group_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, base: str) -> DataFrame:
     return rollups.distinct_counts(merged_result(spark, base))
+
+
+def metrics_document(spark: SparkSession, base: str) -> DataFrame:
+    """One nested metrics document per job for the dashboard."""
+    return metrics.metrics_document(merged_result(spark, base))
