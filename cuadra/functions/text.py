@@ -14,10 +14,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Java regex: with (?U), \s is Unicode white space (tab, no-break space,
-# the U+2000 block, ideographic space ...), not only ASCII blanks.
-_OUTER_WS = r"(?U)^\s+|\s+$"
-_INNER_WS = r"(?U)\s+"
+# Unicode white space (the White_Space property): ASCII blanks and controls
+# \t \n \v \f \r, next line, no-break space, ogham space, U+2000..U+200A,
+# line and paragraph separators, narrow no-break, math and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\f\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+_NON_SPACE_WS = WHITE_SPACE.replace(" ", "")
 
 
 def _col(c: str | Column) -> Column:
@@ -25,17 +30,24 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove Unicode white space at both ends; null stays null."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    """Remove Unicode white space at both ends; null stays null.
+
+    Plain ``trim()`` removes only the space character, not tabs or no-break
+    spaces, which the uploaded sheets carry.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c: str | Column) -> Column:
     """Strip outer white space, collapse inner runs to one space, upper-case.
 
-    ``trim()`` would keep tabs and no-break spaces, which the uploaded sheets
-    carry, so a Unicode-aware regular expression is used instead.
+    Other white space characters become spaces with ``translate`` (a
+    character map, no regular expression); only values that then hold a
+    double space go through a regular expression.
     """
-    return F.upper(F.regexp_replace(strip_ws(c), _INNER_WS, " "))
+    spaced = F.translate(strip_ws(c), _NON_SPACE_WS, " " * len(_NON_SPACE_WS))
+    single = F.when(F.instr(spaced, "  ") > 0, F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
+    return F.upper(single)
 
 
 def blank_to_null(c: str | Column) -> Column:

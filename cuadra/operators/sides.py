@@ -13,7 +13,7 @@ map side before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.functions.text import clean_text, is_blank, is_valid_key, null_tokens, strip_ws
@@ -88,12 +88,19 @@ def _client_fallback(client: str, group: str):
 
 
 # ---------------------------------------------------------------- actual side
+#
+# Row rules (status, key validity) are evaluated once, as flag columns of the
+# cleaning projection, and folded into the aggregate (conditional count and
+# first-row pick) rather than applied as a row filter: Catalyst would push
+# such a filter below the projection and re-evaluate the cleaning inside the
+# predicate once per reference.
 
 def clean_actual_rows(staff: DataFrame) -> DataFrame:
     """Clean every text column of assigned-staff rows and derive the key.
 
-    Adds ``cliente_final``, ``servicio_limpio`` and flags ``status_ok`` and
-    ``key_ok``; no row is dropped here so callers can account for each rule.
+    Adds ``cliente_final``, ``servicio_limpio`` and the flags ``status_ok``
+    and ``key_ok``; no row is dropped here so callers can account for each
+    rule.
     """
     present = [c for c in ACTUAL_TEXT_COLUMNS if c in staff.columns]
     cleaned = staff.withColumns({c: clean_text(c) for c in present})
@@ -105,39 +112,43 @@ def clean_actual_rows(staff: DataFrame) -> DataFrame:
     )
     return cleaned.withColumns(
         {
-            "status_ok": F.col("estado").isNotNull() & ~F.col("estado").isin(*EXCLUDED_ACTUAL_STATUSES),
+            "status_ok": F.coalesce(~F.col("estado").isin(*EXCLUDED_ACTUAL_STATUSES), F.lit(False)),
             "key_ok": is_valid_key("cliente_final") & is_valid_key("cod_unid") & is_valid_key("servicio_limpio"),
         }
     )
 
 
-def actual_kept_rows(staff: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Cleaned actual rows that pass the status and key rules, copies once."""
-    rows = clean_actual_rows(staff).filter(F.col("status_ok") & F.col("key_ok"))
-    if deduplicate:
-        # Copies share row_id and every value, so they pass or fail together;
-        # filtering first keeps the shuffle small.
-        rows = rows.dropDuplicates(["row_id"])
-    return rows
+def _first_row(order, attributes, ok) -> Column:
+    """Attributes of the first qualifying row in file order, nulls kept."""
+    attrs = [F.col(src).alias(out) for out, src in attributes]
+    return F.min(F.when(ok, F.struct(*[F.col(c) for c in order], *attrs))).alias("_first")
 
 
-def aggregate_actual(rows: DataFrame, order=("row_no", "row_id")) -> DataFrame:
+def aggregate_actual(rows: DataFrame, ok: Column | None = None, order=("row_no", "row_id")) -> DataFrame:
     """One row per (job_id, client, unit, service): head-count and first-row attributes.
 
-    ``min(struct(order..., attributes...))`` picks the attributes of the
-    first row in file order, nulls kept.
+    Only rows where ``ok`` holds count; keys without such rows are dropped.
     """
-    attrs = [F.col(src).alias(out) for out, src in ACTUAL_ATTRIBUTES]
-    first = F.min(F.struct(*[F.col(c) for c in order], *attrs)).alias("_first")
-    agg = rows.groupBy("job_id", *ACTUAL_KEYS).agg(F.count(F.lit(1)).alias("personal_real"), first)
-    return agg.select(
+    ok = F.lit(True) if ok is None else ok
+    agg = rows.groupBy("job_id", *ACTUAL_KEYS).agg(
+        F.count_if(ok).alias("personal_real"), _first_row(order, ACTUAL_ATTRIBUTES, ok)
+    )
+    return agg.filter(F.col("personal_real") > 0).select(
         "job_id", *ACTUAL_KEYS, "personal_real", *[F.col(f"_first.{out}").alias(out) for out, _ in ACTUAL_ATTRIBUTES]
     )
 
 
-def side_actual(staff: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Assigned staff aggregated to head-count per cleaned key."""
-    return aggregate_actual(actual_kept_rows(staff, deduplicate))
+def side_actual(staff: DataFrame) -> DataFrame:
+    """Assigned staff aggregated to head-count per cleaned key.
+
+    Whole-row repeats count once: ``distinct`` over the cleaned projection
+    (which includes ``row_id``) is a hash aggregate, and it reuses the
+    row_id partitioning of a spread scan.
+    """
+    needed = ["job_id", "row_id", "row_no", *ACTUAL_KEYS, *[src for _, src in ACTUAL_ATTRIBUTES], "status_ok",
+              "key_ok"]
+    rows = clean_actual_rows(staff).select(*dict.fromkeys(needed)).distinct()
+    return aggregate_actual(rows, F.col("status_ok") & F.col("key_ok"))
 
 
 # --------------------------------------------------------------- planned side
@@ -176,18 +187,16 @@ def clean_planned_rows(planned: DataFrame) -> DataFrame:
     ).drop("_has_status")
 
 
-def planned_kept_rows(planned: DataFrame) -> DataFrame:
-    return clean_planned_rows(planned).filter(F.col("approved") & F.col("key_ok"))
-
-
-def aggregate_planned(rows: DataFrame, order=("row_no", "row_id")) -> DataFrame:
+def aggregate_planned(rows: DataFrame, ok: Column | None = None, order=("row_no", "row_id")) -> DataFrame:
     """One row per (job_id, client, unit, service): summed head-count and first-row attributes."""
-    attrs = [F.col(src).alias(out) for out, src in PLANNED_ATTRIBUTES]
-    first = F.min(F.struct(*[F.col(c) for c in order], *attrs)).alias("_first")
+    ok = F.lit(True) if ok is None else ok
     agg = rows.groupBy("job_id", *PLANNED_KEYS).agg(
-        F.round(F.coalesce(F.sum("required_qty"), F.lit(0.0)), 2).alias("personal_estimado"), first
+        F.count_if(ok).alias("_n"),
+        F.round(F.coalesce(F.sum(F.when(ok, F.coalesce(F.col("required_qty"), F.lit(0.0)))), F.lit(0.0)), 2)
+        .alias("personal_estimado"),
+        _first_row(order, PLANNED_ATTRIBUTES, ok),
     )
-    return agg.select(
+    return agg.filter(F.col("_n") > 0).select(
         "job_id", *PLANNED_KEYS, "personal_estimado",
         *[F.col(f"_first.{out}").alias(out) for out, _ in PLANNED_ATTRIBUTES],
     )
@@ -195,7 +204,10 @@ def aggregate_planned(rows: DataFrame, order=("row_no", "row_id")) -> DataFrame:
 
 def side_planned(planned: DataFrame) -> DataFrame:
     """Approved planned lines aggregated to head-count per cleaned key."""
-    return aggregate_planned(planned_kept_rows(planned))
+    needed = ["job_id", "row_id", "row_no", "required_qty", *PLANNED_KEYS, *[src for _, src in PLANNED_ATTRIBUTES],
+              "approved", "key_ok"]
+    rows = clean_planned_rows(planned).select(*dict.fromkeys(needed))
+    return aggregate_planned(rows, F.col("approved") & F.col("key_ok"))
 
 
 # ------------------------------------------------------------ row accounting

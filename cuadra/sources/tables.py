@@ -21,9 +21,22 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table as stored."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one table; spread a scan with fewer splits than cores over all cores.
+
+    Large tables scan as many splits and are returned as read. A table
+    stored as a few unsplittable row groups would otherwise run all its
+    row-level work (cleaning, parsing) in one task; it is hash-partitioned
+    on its copy key (or round-robin), which later de-duplication reuses.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    if not spread:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    key = COPY_KEYS.get(name)
+    return df.repartition(cores, key) if key else df.repartition(cores)
 
 
 def read_unique(spark: SparkSession, base: str, name: str) -> DataFrame:
