@@ -231,3 +231,179 @@ FROM (
          CASE WHEN sum(personal_estimado) > 0 THEN round(sum(personal_real) / sum(personal_estimado) * 100, 2)
               ELSE 0.0 END AS cobertura
   FROM merged_result GROUP BY job_id, cliente_final, nombre_grupo_pa, nombre_grupo_sv)""")
+
+# ------------------------------------------------------------------ dashboard
+
+# Example selection: sector MINERIA and macro-zone MACRO NORTE, other filters blank.
+_FILTER_OK = """coalesce(sector_sv = 'MINERIA' OR sector_pa = 'MINERIA', false)
+  AND coalesce(macrozona_sv = 'MACRO NORTE', false)"""
+
+FILTERED_DETAIL_SQL = over_merged(f"""
+SELECT job_id, clave, cliente_final, unidad_str, servicio_limpio, personal_real, personal_estimado, diferencia, estado
+FROM merged_result WHERE {_FILTER_OK}""")
+
+FILTERED_KPIS_SQL = over_merged(f"""
+SELECT job_id,
+       coalesce(sum(personal_real) FILTER (WHERE ok), 0)::BIGINT AS total_personal_asignado,
+       round(coalesce(sum(personal_estimado) FILTER (WHERE ok), 0), 2) AS total_servicio_vivo,
+       count(*) FILTER (WHERE ok AND personal_real > 0 AND personal_estimado > 0) AS coincidencias,
+       round(coalesce(sum(personal_real) FILTER (WHERE ok), 0) - coalesce(sum(personal_estimado) FILTER (WHERE ok), 0), 2)
+         AS diferencia_total,
+       CASE WHEN coalesce(sum(personal_estimado) FILTER (WHERE ok), 0) > 0
+            THEN round(sum(personal_real) FILTER (WHERE ok) / sum(personal_estimado) FILTER (WHERE ok) * 100, 2)
+            ELSE 0.0 END AS cobertura_porcentaje,
+       CASE WHEN coalesce(sum(personal_estimado) FILTER (WHERE ok), 0) > 0
+            THEN round((sum(personal_real) FILTER (WHERE ok) - sum(personal_estimado) FILTER (WHERE ok))
+                       / sum(personal_estimado) FILTER (WHERE ok) * 100, 2)
+            ELSE 0.0 END AS cobertura_diferencial,
+       count(*) FILTER (WHERE ok) AS total_servicios
+FROM (SELECT *, {_FILTER_OK} AS ok FROM merged_result) GROUP BY job_id""")
+
+
+def _facet_sql(facet: str, cols: list[str], cond: str = "true") -> str:
+    picks = []
+    for c in cols:
+        picks.append(f"coalesce(list_sort(list_distinct(list({c}) FILTER (WHERE {c} IS NOT NULL AND {c} <> '' "
+                     f"AND {cond}))), []::VARCHAR[])")
+    expr = picks[-1]
+    for p in reversed(picks[:-1]):
+        expr = f"CASE WHEN len({p}) > 0 THEN {p} ELSE {expr} END"
+    return f"SELECT job_id, '{facet}' AS facet, {expr} AS \"values\" FROM merged_result GROUP BY job_id"
+
+
+_FACETS = [("macrozona", ["macrozona_sv"]), ("zona", ["zona_sv"]), ("compania", ["compania_sv", "compania_pa"]),
+           ("grupo", ["nombre_grupo_sv", "nombre_grupo_pa"]), ("sector", ["sector_sv", "sector_pa"]),
+           ("gerente", ["gerencia_sv", "gerencia_pa"])]
+
+FACET_VALUES_SQL = over_merged("\nUNION ALL\n".join(_facet_sql(f, c) for f, c in _FACETS))
+
+_SECTOR_OK = "coalesce(sector_sv = 'MINERIA' OR sector_pa = 'MINERIA', false)"
+_MACRO_OK = "coalesce(macrozona_sv = 'MACRO NORTE', false)"
+FACETS_INDEPENDENT_SQL = over_merged("\nUNION ALL\n".join(
+    _facet_sql(f, c, _SECTOR_OK if f == "macrozona" else _MACRO_OK if f == "sector" else f"{_SECTOR_OK} AND {_MACRO_OK}")
+    for f, c in _FACETS))
+
+DETAIL_PAGE_SQL = over_merged("""
+SELECT * FROM (
+  SELECT job_id,
+         row_number() OVER (PARTITION BY job_id ORDER BY diferencia DESC NULLS FIRST, clave,
+                            cliente_final NULLS FIRST, unidad_str NULLS FIRST) AS pos,
+         clave, cliente_final, unidad_str, servicio_limpio, personal_real, personal_estimado, diferencia,
+         cobertura_pct, estado, count(*) OVER (PARTITION BY job_id) AS total,
+         ceil(count(*) OVER (PARTITION BY job_id) / 20)::BIGINT AS total_pages
+  FROM merged_result)
+WHERE pos BETWEEN 21 AND 40""")
+
+_ENTITY_CLIENTS = _entity_sql("cliente_final", "nombre_cliente_sv", "nombre_cliente_pa", "servicios")
+
+PAGE_TOTALS_SQL = over_merged(f"""
+SELECT job_id, count(*) AS rows, sum(pa)::BIGINT AS pa, sum(sv) AS sv, sum(pa) - sum(sv) AS diferencia,
+       CASE WHEN sum(sv) > 0 THEN round(sum(pa) / sum(sv) * 100, 2) END AS cobertura,
+       CASE WHEN sum(sv) > 0 THEN round((sum(pa) - sum(sv)) / sum(sv) * 100, 2) END AS diferencial_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY pa DESC, cliente_final ASC NULLS FIRST) AS pos
+      FROM ({_ENTITY_CLIENTS}))
+WHERE pos <= 20 GROUP BY job_id""")
+
+ENTITY_RATES_SQL = over_merged(f"""
+SELECT job_id, cliente_final, pa, sv,
+       CASE WHEN sv > 0 THEN round(pa / sv * 100, 2) END AS cobertura,
+       CASE WHEN sv > 0 THEN round((pa - sv) / sv * 100, 2) END AS diferencial_pct,
+       CASE WHEN sv <= 0 THEN 'Infinito' END AS label,
+       CASE WHEN pa = 0 AND sv = 0 THEN 'SIN_DATOS' WHEN pa = 0 THEN 'SIN_PERSONAL' WHEN sv = 0 THEN 'NO_PLANIFICADO'
+            WHEN pa = sv THEN 'EXACTO' WHEN pa > sv THEN 'SOBRECARGA' ELSE 'FALTA' END AS estado_entidad
+FROM ({_ENTITY_CLIENTS})""")
+
+SEARCH_DETAIL_SQL = over_merged("""
+SELECT job_id, clave, cliente_final, nombre_cliente_pa, unidad_str, personal_real, personal_estimado, estado
+FROM merged_result
+WHERE regexp_matches(lower(cliente_final), 'sede|2010')
+   OR regexp_matches(lower(coalesce(nombre_cliente_pa, '')), 'sede|2010')
+   OR regexp_matches(lower(unidad_str), 'sede|2010')""")
+
+SEARCH_ENTITY_SQL = over_merged(f"""
+SELECT *, count(*) OVER (PARTITION BY job_id) AS total FROM ({_ENTITY_CLIENTS})
+WHERE regexp_matches(lower(cliente_final), 'tavro|s.a.c') OR regexp_matches(lower(nombre), 'tavro|s.a.c')""")
+
+# -------------------------------------------------------------- investigation
+
+MISSING_IN_PLANNED_SQL = over_merged("""
+SELECT job_id, clave, cliente_final, cod_unid, servicio_limpio, personal_real, estado
+FROM merged_result WHERE personal_real > 0 AND personal_estimado = 0""")
+
+MISSING_IN_ACTUAL_SQL = over_merged("""
+SELECT job_id, clave, cliente_final_right, unidad_str, servicio_limpio_right, personal_estimado, estado
+FROM merged_result WHERE personal_real = 0 AND personal_estimado > 0""")
+
+MISSING_SUMMARY_SQL = over_merged("""
+SELECT job_id, count(*) AS total_records,
+       count(*) FILTER (WHERE personal_real > 0 AND personal_estimado > 0) AS complete_records,
+       count(*) FILTER (WHERE personal_real > 0 AND personal_estimado = 0) AS missing_in_sv_count,
+       count(*) FILTER (WHERE personal_real = 0 AND personal_estimado > 0) AS missing_in_pa_count,
+       count(*) FILTER (WHERE personal_real = 0 AND personal_estimado = 0) AS completely_missing,
+       round(count(*) FILTER (WHERE personal_real > 0 AND personal_estimado > 0) * 100.0 / count(*), 2)
+         AS completeness_percentage
+FROM merged_result GROUP BY job_id""")
+
+RUN_TOTALS_SQL = over_merged("""
+SELECT job_id, count(*) AS total_services_analyzed, sum(personal_real)::BIGINT AS total_personal_real,
+       round(sum(personal_estimado), 2) AS total_personal_estimado, round(sum(diferencia), 2) AS total_diferencia
+FROM merged_result GROUP BY job_id""")
+
+DISCREPANCIES_SQL = over_merged("""
+SELECT job_id, clave, cliente_final, unidad_str, servicio_limpio, personal_real, personal_estimado, diferencia,
+       cobertura_pct, estado
+FROM merged_result WHERE abs(diferencia) > 50""")
+
+TOP_DIFFERENCES_SQL = over_merged("""
+SELECT * FROM (
+  SELECT job_id,
+         row_number() OVER (PARTITION BY job_id ORDER BY diferencia DESC, clave, cliente_final NULLS FIRST,
+                            unidad_str NULLS FIRST)::INTEGER AS rank,
+         clave, cliente_final, nombre_cliente_pa, cod_unid, servicio_limpio, personal_real, personal_estimado,
+         diferencia, cobertura_pct, estado
+  FROM merged_result)
+WHERE rank <= 40""")
+
+# The most frequent raw client code of the actual rows (copies once) and its most frequent unit.
+_ENTITY_CTE = """,
+top_client AS (
+  SELECT cod_cliente AS x FROM (SELECT DISTINCT * FROM assigned_staff) WHERE cod_cliente IS NOT NULL
+  GROUP BY cod_cliente ORDER BY count(*) DESC, cod_cliente LIMIT 1
+),
+top_unit AS (
+  SELECT cod_unid AS u FROM (SELECT DISTINCT * FROM assigned_staff)
+  WHERE cod_cliente = (SELECT x FROM top_client) AND cod_unid IS NOT NULL
+  GROUP BY cod_unid ORDER BY count(*) DESC, cod_unid LIMIT 1
+)"""
+
+ENTITY_INVESTIGATION_SQL = "WITH " + MERGED_CTES.strip() + _ENTITY_CTE + """
+SELECT job_id,
+       count(*) FILTER (WHERE mine) AS total_records,
+       count(*) FILTER (WHERE mine AND personal_real > 0) AS records_with_personal_real,
+       count(*) FILTER (WHERE mine AND personal_estimado > 0) AS records_with_personal_estimado,
+       count(*) FILTER (WHERE mine AND personal_real = 0 AND personal_estimado = 0) AS missing_records,
+       coalesce(bool_or(mine AND (cod_unid = (SELECT u FROM top_unit) OR unidad_str = (SELECT u FROM top_unit))),
+                false) AS unit_found
+FROM (SELECT *, coalesce(cliente_final = (SELECT x FROM top_client), false) AS mine FROM merged_result)
+GROUP BY job_id"""
+
+SAFE_KEY_SQL = "WITH " + SIDES_CTES.strip() + """,
+j AS (
+  SELECT coalesce(a.job_id, p.job_id) AS job_id, coalesce(a.cliente_final, p.cliente_final) AS cliente,
+         coalesce(a.cod_unid, p.unidad_str) AS unidad, coalesce(a.servicio_limpio, p.servicio_limpio) AS servicio,
+         coalesce(a.personal_real, 0)::BIGINT AS personal_real, coalesce(p.personal_estimado, 0)::DOUBLE AS personal_estimado
+  FROM side_actual a FULL OUTER JOIN side_planned p
+    ON a.job_id = p.job_id AND a.cliente_final = p.cliente_final AND a.cod_unid = p.unidad_str
+   AND a.servicio_limpio = p.servicio_limpio
+)
+SELECT job_id, cliente, unidad, servicio, cliente || '_' || unidad || '_' || servicio AS clave, personal_real,
+       personal_estimado, round(personal_real - personal_estimado, 2) AS diferencia,
+       CASE WHEN personal_estimado > 0 THEN round(personal_real / personal_estimado * 100, 2) ELSE 0.0 END
+         AS cobertura_pct,
+       CASE WHEN personal_real = 0 AND personal_estimado = 0 THEN 'SIN_DATOS'
+            WHEN personal_real = 0 THEN 'SIN_PERSONAL'
+            WHEN personal_estimado = 0 THEN 'NO_PLANIFICADO'
+            WHEN personal_real = personal_estimado THEN 'EXACTO'
+            WHEN personal_real > personal_estimado THEN 'SOBRECARGA'
+            ELSE 'FALTA' END AS estado
+FROM j"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from cuadra.operators import reconciliation_sql as rsql
+from cuadra.plans import dashboard as dash
+from cuadra.plans import investigation as inv
 from cuadra.plans import reconciliation as rec
 from frames import assert_same, duck, duck_rows, spark_rows
 
@@ -27,6 +29,23 @@ CASES = [
     ("entity_services", rec.entity_services, rsql.ENTITY_SERVICES_SQL),
     ("distinct_counts", rec.distinct_counts, rsql.DISTINCT_COUNTS_SQL),
     ("client_group_summary", rec.client_group_summary, rsql.CLIENT_GROUP_SUMMARY_SQL),
+    ("merged_result_safe_key", rec.merged_result_safe_key, rsql.SAFE_KEY_SQL),
+    ("filtered_detail", dash.filtered_detail, rsql.FILTERED_DETAIL_SQL),
+    ("filtered_kpis", dash.filtered_kpis, rsql.FILTERED_KPIS_SQL),
+    ("facet_values", dash.facet_values, rsql.FACET_VALUES_SQL),
+    ("facets_independent", dash.facets_independent, rsql.FACETS_INDEPENDENT_SQL),
+    ("detail_page", dash.detail_page, rsql.DETAIL_PAGE_SQL),
+    ("page_totals", dash.page_totals, rsql.PAGE_TOTALS_SQL),
+    ("entity_rates", rec.entity_rates, rsql.ENTITY_RATES_SQL),
+    ("search_detail", dash.search_detail, rsql.SEARCH_DETAIL_SQL),
+    ("search_entity", dash.search_entity, rsql.SEARCH_ENTITY_SQL),
+    ("missing_in_planned", inv.missing_in_planned, rsql.MISSING_IN_PLANNED_SQL),
+    ("missing_in_actual", inv.missing_in_actual, rsql.MISSING_IN_ACTUAL_SQL),
+    ("missing_summary", inv.missing_summary, rsql.MISSING_SUMMARY_SQL),
+    ("run_totals", inv.run_totals, rsql.RUN_TOTALS_SQL),
+    ("discrepancies", inv.discrepancies, rsql.DISCREPANCIES_SQL),
+    ("top_differences", inv.top_differences, rsql.TOP_DIFFERENCES_SQL),
+    ("entity_investigation", inv.entity_investigation, rsql.ENTITY_INVESTIGATION_SQL),
 ]
 
 
