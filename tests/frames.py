@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -21,7 +22,7 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -32,9 +33,11 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
+        v = (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).to_pydatetime()
+    if isinstance(v, dt.datetime):
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     try:
         if pd.isna(v):
             return None
