@@ -129,11 +129,15 @@ def top_differences(merged: DataFrame, n: int = 40) -> DataFrame:
 
 
 def number_text(c: Column, integral: bool) -> Column:
-    """Report text of a number: integers plain; doubles shortest round-trip with a fraction digit."""
+    """Report text of a number: integers plain; 2-decimal doubles as their shortest form.
+
+    Doubles here are already rounded to two decimals, so '%.2f' is exact and
+    dropping one trailing zero gives the shortest text with at least one
+    fractional digit (12.0, 85.3, 85.33), never scientific notation.
+    """
     if integral:
         return c.cast("bigint").cast("string")
-    whole = (c == F.floor(c)) & (F.abs(c) < 1e15)
-    return F.when(whole, F.concat(c.cast("bigint").cast("string"), F.lit(".0"))).otherwise(c.cast("string"))
+    return F.regexp_replace(F.format_string("%.2f", c), r"(\.\d)0$", "$1")
 
 
 def _stack(df: DataFrame, keys: list[str], name_col: str, value_col: str, items: list[tuple]) -> DataFrame:

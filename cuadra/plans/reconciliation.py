@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators import merge, metrics, rollups, sides
+from cuadra.session import materialize
 from cuadra.sources.tables import read_table
 
 
@@ -151,5 +152,8 @@ def distinct_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def metrics_document(spark: SparkSession, base: str) -> DataFrame:
-    """One nested metrics document per job for the dashboard."""
-    return metrics.metrics_document(merged_result(spark, base))
+    """One nested metrics document per job for the dashboard.
+
+    Its nine parts all read the merged rows, so they are checkpointed once.
+    """
+    return metrics.metrics_document(materialize(merged_result(spark, base)))

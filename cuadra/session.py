@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library expects: UTC dates and adaptive
 # execution (partition coalescing, skew splitting, runtime broadcast choice).
@@ -61,3 +61,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(value)
     return value
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For results that several later aggregates read: each reads the written
+    rows instead of recomputing the lineage, and a lost executor costs a
+    re-read, not a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -73,3 +73,10 @@ def test_rollup_laws(spark, sf0001):
     dist = rollups.status_distribution(merged).groupBy("job_id").agg(F.sum("n"), F.sum("pct")).collect()
     for job, n, pct in dist:
         assert n == k[job]["total_servicios"] and abs(pct - 100) < 0.05
+
+
+def test_report_number_text(spark):
+    from cuadra.operators.investigate import number_text
+    df = spark.createDataFrame([(12.0,), (85.3,), (85.33,), (-2217.25,), (12345678.25,), (0.0,)], "v double")
+    got = [r[0] for r in df.select(number_text(F.col("v"), False)).collect()]
+    assert got == [repr(v) for v in (12.0, 85.3, 85.33, -2217.25, 12345678.25, 0.0)]
