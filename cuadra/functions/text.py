@@ -68,6 +68,13 @@ def is_valid_key(c: str | Column) -> Column:
     return c.isNotNull() & (c != "") & (c != "-")
 
 
+def client_or_group(client: str | Column, group: str | Column, placeholder: str | None = None) -> Column:
+    """Client code, else the group code when the client is null or '', else ``placeholder``."""
+    c, g = _col(client), _col(group)
+    out = F.when(is_blank(c), g).otherwise(c)
+    return out if placeholder is None else F.coalesce(F.when(~is_blank(out), out), F.lit(placeholder))
+
+
 def null_tokens(c: str | Column, tokens: tuple[str, ...]) -> Column:
     """Cells exactly equal to one of ``tokens`` become null (no trimming)."""
     c = _col(c)

@@ -186,13 +186,19 @@ def check_pattern(q: str) -> str:
     return pattern
 
 
-def search_detail(merged: DataFrame, q: str) -> DataFrame:
+def matches(c: Column, q: str, literal: bool = False) -> Column:
+    """lower(c) contains lower(q): as a regular expression, or as plain text when ``literal``."""
+    if literal:
+        return F.contains(F.lower(c), F.lit((q or "").lower()))
+    return F.lower(c).rlike(check_pattern(q))
+
+
+def search_detail(merged: DataFrame, q: str, literal: bool = False) -> DataFrame:
     """Merged rows whose client code, actual client name or planned unit matches ``q``."""
-    pattern = check_pattern(q)
     hit = (
-        F.lower("cliente_final").rlike(pattern)
-        | F.lower(F.coalesce(F.col("nombre_cliente_pa"), F.lit(""))).rlike(pattern)
-        | F.lower("unidad_str").rlike(pattern)
+        matches(F.col("cliente_final"), q, literal)
+        | matches(F.coalesce(F.col("nombre_cliente_pa"), F.lit("")), q, literal)
+        | matches(F.col("unidad_str"), q, literal)
     )
     return merged.filter(hit).select(
         "job_id", "clave", "cliente_final", "nombre_cliente_pa", "unidad_str", "personal_real",
@@ -200,10 +206,14 @@ def search_detail(merged: DataFrame, q: str) -> DataFrame:
     )
 
 
-def search_entity(clients: DataFrame, q: str) -> DataFrame:
+def search_entity(clients: DataFrame, q: str, literal: bool = False) -> DataFrame:
     """Client-table rows whose code or display name matches ``q``, with the job's match count."""
-    pattern = check_pattern(q)
-    kept = clients.filter(F.lower("cliente_final").rlike(pattern) | F.lower("nombre").rlike(pattern))
+    kept = clients.filter(matches(F.col("cliente_final"), q, literal) | matches(F.col("nombre"), q, literal))
     return kept.join(_job_totals(kept), "job_id").select(
         "job_id", "cliente_final", "nombre", "pa", "sv", "diferencia", "servicios", "total"
     )
+
+
+def use_snapshot(filters: Filters, snapshot_has_facets: bool) -> bool:
+    """Serve metrics from the stored snapshot unless a filter is set or it lacks facet lists."""
+    return not filters.selected() and snapshot_has_facets

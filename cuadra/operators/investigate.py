@@ -185,3 +185,9 @@ def investigation_report(merged: DataFrame, client: str | None, unit: str | None
          F.concat(number_text(F.col("completeness_percentage"), False), F.lit("%"))),
     ]
     return _stack(s, ["job_id"], "campo", "valor", items)
+
+
+def sample_records(df: DataFrame, n: int = 10, order: tuple[str, ...] = ("clave",)) -> DataFrame:
+    """The first ``n`` rows of each job in ``order``, as a report sample."""
+    ranked = top_n(df, ["job_id"], [F.col(c).asc_nulls_first() for c in order], n, rank_col="_sample")
+    return ranked.drop("_sample")
