@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 
 def gap_sessions(events: DataFrame, keys: list[str], ts_us: str, gap_us: int, chunk_us: int = 3_600_000_000,
-                 tie: str | None = None) -> DataFrame:
+                 tie: str | None = None, first_n: int = 0) -> DataFrame:
     """One row per session: keys, session_start_us, last_us, n (events).
 
-    ``events`` holds ``keys`` and a microsecond time column ``ts_us``.
+    ``events`` holds ``keys`` and a microsecond time column ``ts_us``. With
+    ``first_n`` > 0 a ``first_us`` column holds the times of the session's
+    first ``first_n`` events.
     """
     ev = events.select(*keys, F.col(ts_us).alias("_t"), *([F.col(tie)] if tie else [])).withColumn(
         "_chunk", F.floor(F.col("_t") / chunk_us))
@@ -34,7 +36,12 @@ def gap_sessions(events: DataFrame, keys: list[str], ts_us: str, gap_us: int, ch
     ev = ev.withColumn("_new", new)
     ev = ev.withColumn("_local", F.max(F.when(F.col("_new"), F.col("_t"))).over(
         w.rowsBetween(Window.unboundedPreceding, 0)))
-    local = ev.groupBy(*keys, "_chunk", "_local").agg(F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    local_aggs = [F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_n")]
+    if first_n:
+        wl = Window.partitionBy(*keys, "_chunk", "_local").orderBy(*[F.col("_t")] + ([F.col(tie)] if tie else []))
+        ev = ev.withColumn("_ord", F.row_number().over(wl))
+        local_aggs.append(F.array_sort(F.collect_list(F.when(F.col("_ord") <= first_n, F.col("_t")))).alias("_firsts"))
+    local = ev.groupBy(*keys, "_chunk", "_local").agg(*local_aggs)
 
     summary = local.groupBy(*keys, "_chunk").agg(
         F.min("_local").alias("_first_start"),
@@ -57,4 +64,31 @@ def gap_sessions(events: DataFrame, keys: list[str], ts_us: str, gap_us: int, ch
     tagged = tagged.withColumn("_start", F.when(F.col("_local") == F.col("_first_start"), F.col("_head"))
                                .otherwise(F.col("_local")))
     out = tagged.groupBy(*keys, "_start").agg(F.max("_last").alias("last_us"), F.sum("_n").alias("n"))
-    return out.select(*keys, F.col("_start").alias("session_start_us"), "last_us", F.col("n").cast("bigint"))
+    result = out.select(*keys, F.col("_start").alias("session_start_us"), "last_us", F.col("n").cast("bigint"))
+    if not first_n:
+        return result
+    # The first n events lie in the session's first n local sessions (each has one event or more).
+    ws = Window.partitionBy(*keys, "_start").orderBy("_local")
+    heads = tagged.withColumn("_head_rank", F.row_number().over(ws)).filter(F.col("_head_rank") <= first_n)
+    firsts = heads.groupBy(*keys, "_start").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list("_firsts"))), 1, first_n).alias("first_us"))
+    return result.join(firsts.withColumnRenamed("_start", "session_start_us"), [*keys, "session_start_us"])
+
+
+def prior_count(events: DataFrame, keys: list[str], ts_us: str, flag: str, chunk_us: int = 3_600_000_000,
+                tie: str | None = None, name: str = "prior") -> DataFrame:
+    """Add ``name``: how many earlier events of the key have ``flag`` true.
+
+    A running count within each (key, time chunk) plus the totals of the
+    key's earlier chunks (a running sum over one row per chunk), so a hot
+    key is counted in parallel over its chunks.
+    """
+    ev = events.withColumn("_chunk", F.floor(F.col(ts_us) / chunk_us))
+    order = [F.col(ts_us)] + ([F.col(tie)] if tie else [])
+    w = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ev = ev.withColumn("_within", F.coalesce(F.sum(F.col(flag).cast("long")).over(w), F.lit(0)))
+    totals = ev.groupBy(*keys, "_chunk").agg(F.sum(F.col(flag).cast("long")).alias("_tot"))
+    wk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_before", F.coalesce(F.sum("_tot").over(wk), F.lit(0))).drop("_tot")
+    out = ev.join(totals, [*keys, "_chunk"])
+    return out.withColumn(name, F.col("_before") + F.col("_within")).drop("_chunk", "_before", "_within")
