@@ -14,6 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cuadra._ship import ship_by_value
+
+# Functions here run inside Python workers; ship them with the task so
+# executors need not have this package installed.
+ship_by_value(__name__)
+
 # Unicode white space (the White_Space property): ASCII blanks and controls
 # \t \n \v \f \r, next line, no-break space, ogham space, U+2000..U+200A,
 # line and paragraph separators, narrow no-break, math and ideographic space.

@@ -21,15 +21,22 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one table; spread a scan with fewer splits than cores over all cores.
+# Row tables whose rows get heavy per-row work (cleaning, classification).
+SPREAD_TABLES = ("assigned_staff", "planned_services", "access_log")
 
-    Large tables scan as many splits and are returned as read. A table
+
+def read_table(spark: SparkSession, base: str, name: str, spread: bool | None = None) -> DataFrame:
+    """Read one table; spread a row table scanned as fewer splits than cores over all cores.
+
+    Large tables scan as many splits and are returned as read. A row table
     stored as a few unsplittable row groups would otherwise run all its
     row-level work (cleaning, parsing) in one task; it is hash-partitioned
     on its copy key (or round-robin), which later de-duplication reuses.
+    Small bookkeeping tables are read as they are.
     """
     df = spark.read.parquet(table_path(base, name))
+    if spread is None:
+        spread = name in SPREAD_TABLES
     if not spread:
         return df
     cores = spark.sparkContext.defaultParallelism
