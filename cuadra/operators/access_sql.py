@@ -26,8 +26,8 @@ SELECT request_id, path, c.class, l."limit"::INTEGER AS "limit", l.window_s::INT
 FROM (SELECT *, {_CLASS} AS class FROM {_UNIQUE}) c LEFT JOIN {_LIMITS} USING (class)"""
 
 RATE_LIMIT_WINDOWS_SQL = f"""
-SELECT c.class, client_ip, time_bucket(INTERVAL 1 MINUTE, ts) AS window_start,
-       time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE AS window_end, count(*) AS n,
+SELECT c.class, client_ip, date_trunc('minute', timezone('UTC', ts)) AS window_start,
+       date_trunc('minute', timezone('UTC', ts)) + INTERVAL 1 MINUTE AS window_end, count(*) AS n,
        any_value(l."limit")::INTEGER AS "limit"
 FROM (SELECT *, {_CLASS} AS class FROM {_UNIQUE}) c JOIN {_LIMITS} USING (class)
 GROUP BY c.class, client_ip, window_start, window_end HAVING count(*) > any_value(l."limit")"""
@@ -62,5 +62,5 @@ FROM (
 WHERE raw IS NOT NULL"""
 
 LATENCY_COUNTS_SQL = f"""
-SELECT {_CLASS} AS class, ts::DATE AS day, count(*) AS n, count(*) FILTER (WHERE duration_ms > 500) AS over_500
+SELECT {_CLASS} AS class, timezone('UTC', ts)::DATE AS day, count(*) AS n, count(*) FILTER (WHERE duration_ms > 500) AS over_500
 FROM {_UNIQUE} GROUP BY ALL"""

@@ -12,7 +12,8 @@ from cuadra.operators.reconciliation_sql import MERGED_CTES
 _MONTHS = "['Enero','Febrero','Marzo','Abril','Mayo','Junio','Julio','Agosto','Septiembre','Octubre','Noviembre'," \
           "'Diciembre']"
 
-_PERIOD = "coalesce(period_month, date_trunc('month', created_at)::DATE)"
+# A job's month: period_month, else the UTC month of created_at.
+_PERIOD = "coalesce(period_month, date_trunc('month', timezone('UTC', created_at))::DATE)"
 
 
 def _label(d: str) -> str:
@@ -79,7 +80,8 @@ SELECT t.tenant_id, count(j.job_id) AS n_jobs,
        count(*) FILTER (WHERE j.status = 'failed') AS n_failed,
        count(*) FILTER (WHERE j.status IN ('queued', 'running')) AS n_pending,
        count(DISTINCT CASE WHEN j.status = 'succeeded'
-                           THEN coalesce(j.period_month, date_trunc('month', j.created_at)::DATE) END) AS n_snapshots,
+                           THEN coalesce(j.period_month, date_trunc('month', timezone('UTC', j.created_at))::DATE) END)
+         AS n_snapshots,
        max(j.created_at) AS last_job_at
 FROM tenants t LEFT JOIN analysis_jobs j USING (tenant_id) GROUP BY t.tenant_id"""
 
