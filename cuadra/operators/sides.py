@@ -4,11 +4,12 @@ The *actual* side has one row per assigned person; the *planned* side one
 row per planned line with a required head-count. Each side is cleaned,
 filtered and aggregated to one row per (job_id, client, unit, service).
 
-Plan shape: row-level cleaning and filters run inside the scan stage; the
-actual side de-duplicates copies on ``row_id`` (a near-unique key, so the
-shuffle is never skewed); aggregation is partial-then-final, so a hot key
-(one national client may hold a large share of all rows) is reduced on the
-map side before it is shuffled.
+Plan shape: cleaning runs once per row as one projection; the actual side
+drops whole-row copies with a hash ``distinct`` partitioned on ``row_id``
+(a near-unique key, so that shuffle is never skewed); the row rules are
+folded into a partial-then-final aggregate, so a hot key (one national
+client may hold a large share of all rows) is reduced on the map side
+before it is shuffled.
 """
 
 from __future__ import annotations
