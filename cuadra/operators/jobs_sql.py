@@ -172,3 +172,39 @@ FROM cur a
 LEFT JOIN chosen pc ON pc.tenant_id = a.tenant_id AND pc.period = (a.period - INTERVAL 1 MONTH)::DATE
 LEFT JOIN cur b ON b.tenant_id = a.tenant_id AND b.cliente_final = a.cliente_final
                AND b.period = (a.period - INTERVAL 1 MONTH)::DATE""")
+
+# Re-runs: each job with merged rows against the previous job of its tenant and month.
+_PAIRS = f""",
+pairs AS (
+  SELECT job_id, prev_job_id FROM (
+    SELECT job_id, lag(job_id) OVER (PARTITION BY tenant_id, {_PERIOD} ORDER BY created_at, job_id) AS prev_job_id
+    FROM analysis_jobs WHERE job_id IN (SELECT job_id FROM merged_result))
+  WHERE prev_job_id IS NOT NULL
+)"""
+
+RUN_DIFF_SQL = "WITH " + MERGED_CTES.strip() + _PAIRS + """,
+keys AS (
+  SELECT job_id, clave, sum(personal_real) AS r, sum(personal_estimado) AS e FROM merged_result GROUP BY ALL
+),
+new AS (SELECT p.job_id, p.prev_job_id, k.clave, k.r, k.e FROM pairs p JOIN keys k ON k.job_id = p.job_id),
+old AS (SELECT p.job_id, p.prev_job_id, k.clave, k.r, k.e FROM pairs p JOIN keys k ON k.job_id = p.prev_job_id)
+SELECT coalesce(n.job_id, o.job_id) AS job_id, coalesce(n.prev_job_id, o.prev_job_id) AS prev_job_id,
+       coalesce(n.clave, o.clave) AS clave,
+       CASE WHEN o.clave IS NULL THEN 'added' WHEN n.clave IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.r::BIGINT AS old_real, n.r::BIGINT AS new_real, o.e AS old_estimado, n.e AS new_estimado
+FROM new n FULL OUTER JOIN old o ON n.job_id = o.job_id AND n.clave = o.clave
+WHERE o.clave IS NULL OR n.clave IS NULL OR n.r <> o.r OR n.e <> o.e"""
+
+RUN_EQUIVALENCE_SQL = "WITH " + MERGED_CTES.strip() + _PAIRS + """,
+tot AS (
+  SELECT job_id, sum(personal_real) AS r, sum(personal_estimado) AS e, count(*) AS k FROM merged_result GROUP BY job_id
+),
+st AS (
+  SELECT job_id, list((estado, n) ORDER BY estado) AS l
+  FROM (SELECT job_id, estado, count(*) AS n FROM merged_result GROUP BY ALL) GROUP BY job_id
+)
+SELECT p.job_id, p.prev_job_id, (t1.r - t0.r)::BIGINT AS delta_real, round(t1.e - t0.e, 2) AS delta_estimado,
+       t1.k - t0.k AS delta_keys, s1.l = s0.l AS same_status,
+       abs(t1.r - t0.r) <= 0.01 AND abs(round(t1.e - t0.e, 2)) <= 0.01 AND t1.k = t0.k AND s1.l = s0.l AS equivalent
+FROM pairs p JOIN tot t1 ON t1.job_id = p.job_id JOIN tot t0 ON t0.job_id = p.prev_job_id
+JOIN st s1 ON s1.job_id = p.job_id JOIN st s0 ON s0.job_id = p.prev_job_id"""

@@ -35,10 +35,11 @@ def _select_clean(cols: list[str]) -> str:
     return ", ".join(f"{_clean(c)} AS {c}" for c in cols)
 
 
-SIDES_CTES = f"""
+def _sides_ctes(actual_src: str = "assigned_staff", planned_src: str = "planned_services") -> str:
+    return f"""
 a_clean AS (
   SELECT row_id, job_id, row_no, {_select_clean(_ACTUAL_TEXT)}
-  FROM (SELECT DISTINCT * FROM assigned_staff)
+  FROM (SELECT DISTINCT * FROM {actual_src})
 ),
 a_key AS (
   SELECT *, CASE WHEN cod_cliente IS NULL OR cod_cliente = '' THEN cod_grupo ELSE cod_cliente END AS cliente_final,
@@ -63,14 +64,14 @@ side_actual AS (
                              ORDER BY row_no, row_id) = 1
 ),
 p_status AS (
-  SELECT job_id, count(estado) > 0 AS has_status FROM planned_services GROUP BY job_id
+  SELECT job_id, count(estado) > 0 AS has_status FROM {planned_src} GROUP BY job_id
 ),
 p_clean AS (
   SELECT p.row_id, p.job_id, p.row_no, p.required_qty,
-         (NOT s.has_status OR {_strip('upper(p.estado)')} = 'APROBADO') AS approved,
+         coalesce(NOT s.has_status OR {_strip('upper(p.estado)')} = 'APROBADO', false) AS approved,
          {", ".join(f"{_clean('p.' + c)} AS {c}" for c in _PLANNED_CLEAN)},
          {", ".join(f"p.{c} AS {c}" for c in _PLANNED_RAW)}
-  FROM planned_services p JOIN p_status s USING (job_id)
+  FROM {planned_src} p JOIN p_status s USING (job_id)
 ),
 p_key AS (
   SELECT *, CASE WHEN cliente IS NULL OR cliente = '' THEN grupo ELSE cliente END AS cliente_final,
@@ -93,7 +94,10 @@ side_planned AS (
                              ORDER BY row_no, row_id) = 1
 )"""
 
-MERGED_CTES = SIDES_CTES + """,
+
+SIDES_CTES = _sides_ctes()
+
+_MERGE_CTES = """,
 m_join AS (
   SELECT coalesce(a.job_id, p.job_id) AS job_id, coalesce(a.clave, p.clave) AS clave,
          a.cliente_final, a.cod_unid, a.servicio_limpio,
@@ -122,6 +126,8 @@ merged_result AS (
   FROM m_join
 )"""
 
+MERGED_CTES = SIDES_CTES + _MERGE_CTES
+
 
 def over_merged(select: str) -> str:
     """A full statement: the merged-result CTEs followed by ``select``."""
@@ -407,3 +413,91 @@ SELECT job_id, cliente, unidad, servicio, cliente || '_' || unidad || '_' || ser
             WHEN personal_real > personal_estimado THEN 'SOBRECARGA'
             ELSE 'FALTA' END AS estado
 FROM j"""
+
+
+# ------------------------------------------------------------ other modes
+
+_TOKENS = "('--------', '-', '', '#N/A')"
+
+
+def _tokens_to_null(table: str, text_cols: list[str], other_cols: list[str]) -> str:
+    cells = ", ".join(f"CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END AS {c}" for c in text_cols)
+    return f"(SELECT {', '.join(other_cols)}, {cells} FROM {table})"
+
+
+_STANDALONE_ACTUAL = _tokens_to_null(
+    "assigned_staff",
+    ["estado", "cod_cliente", "cod_unid", "cod_servicio", "cod_grupo", "tipo_compania", "cliente", "unidad",
+     "tipo_servicio", "grupo", "lider_zonal", "jefe_operaciones", "gerente_regional", "sector", "departamento"],
+    ["row_id", "job_id", "row_no"])
+_STANDALONE_PLANNED = _tokens_to_null(
+    "planned_services",
+    ["estado", "cliente", "unidad", "servicio", "nombre_servicio", "grupo", "tipo_planilla", "nombre_cliente",
+     "nombre_unidad", "zona", "macrozona", "nombre_grupo", "lider_zonal", "gerente", "jefe", "sector"],
+    ["row_id", "job_id", "row_no", "required_qty"])
+
+RECONCILE_STANDALONE_SQL = "WITH " + (_sides_ctes(_STANDALONE_ACTUAL, _STANDALONE_PLANNED) + _MERGE_CTES).strip() + """
+SELECT job_id, clave, coalesce(cliente_final, cliente_final_right) AS cliente,
+       coalesce(cod_unid, unidad_str) AS unidad, coalesce(servicio_limpio, servicio_limpio_right) AS servicio,
+       personal_real, personal_estimado, diferencia, cobertura_pct, estado
+FROM merged_result"""
+
+SIDE_ROW_ACCOUNTING_SQL = "WITH " + SIDES_CTES.strip() + """,
+a AS (
+  SELECT job_id, count(*) AS pa_rows,
+         count(*) FILTER (WHERE NOT ok_status) AS pa_excluded_status,
+         count(*) FILTER (WHERE ok_status AND NOT ok_key) AS pa_invalid_key,
+         count(*) FILTER (WHERE ok_status AND ok_key) AS pa_kept
+  FROM (SELECT job_id,
+               coalesce(estado NOT IN ('ACTIVO - PARA BAJA', 'ACTIVO - PARA BAJA 2', 'ACTIVO - ALTA NUEVA - PARA BAJA',
+                                       'ACTIVO - ALTA NUEVA - PARA BAJA 2', 'ALTA NUEVA - PARA BAJA',
+                                       'ALTA NUEVA - PARA BAJA 2'), false) AS ok_status,
+               coalesce(cliente_final NOT IN ('', '-') AND cod_unid NOT IN ('', '-')
+                        AND servicio_limpio NOT IN ('', '-'), false) AS ok_key
+        FROM a_key)
+  GROUP BY job_id
+),
+p AS (
+  SELECT job_id, count(*) AS sv_rows, count(*) FILTER (WHERE NOT approved) AS sv_not_approved,
+         count(*) FILTER (WHERE approved AND NOT ok_key) AS sv_invalid_key,
+         count(*) FILTER (WHERE approved AND ok_key) AS sv_kept
+  FROM (SELECT job_id, approved,
+               coalesce(cliente_final NOT IN ('', '-') AND unidad_str NOT IN ('', '-')
+                        AND servicio_limpio NOT IN ('', '-'), false) AS ok_key
+        FROM p_key)
+  GROUP BY job_id
+)
+SELECT coalesce(a.job_id, p.job_id) AS job_id,
+       coalesce(pa_rows, 0) AS pa_rows, coalesce(pa_excluded_status, 0) AS pa_excluded_status,
+       coalesce(pa_invalid_key, 0) AS pa_invalid_key, coalesce(pa_kept, 0) AS pa_kept,
+       coalesce(sv_rows, 0) AS sv_rows, coalesce(sv_not_approved, 0) AS sv_not_approved,
+       coalesce(sv_invalid_key, 0) AS sv_invalid_key, coalesce(sv_kept, 0) AS sv_kept
+FROM a FULL OUTER JOIN p USING (job_id)"""
+
+SOURCE_ENTITY_LOOKUP_SQL = "WITH " + SIDES_CTES.strip() + _ENTITY_CTE + """,
+raw_a AS (
+  SELECT r.job_id, r.row_id,
+         coalesce(k.estado NOT IN ('ACTIVO - PARA BAJA', 'ACTIVO - PARA BAJA 2', 'ACTIVO - ALTA NUEVA - PARA BAJA',
+                                   'ACTIVO - ALTA NUEVA - PARA BAJA 2', 'ALTA NUEVA - PARA BAJA',
+                                   'ALTA NUEVA - PARA BAJA 2')
+                  AND k.cliente_final NOT IN ('', '-') AND k.cod_unid NOT IN ('', '-')
+                  AND k.servicio_limpio NOT IN ('', '-'), false) AS kept
+  FROM (SELECT DISTINCT * FROM assigned_staff) r JOIN a_key k USING (row_id)
+  WHERE """ + _strip("r.cod_cliente") + """ = (SELECT x FROM top_client)
+),
+raw_p AS (
+  SELECT r.job_id, r.required_qty,
+         coalesce(k.approved AND k.cliente_final NOT IN ('', '-') AND k.unidad_str NOT IN ('', '-')
+                  AND k.servicio_limpio NOT IN ('', '-'), false) AS kept
+  FROM planned_services r JOIN p_key k USING (row_id)
+  WHERE """ + _strip("r.cliente") + """ = (SELECT x FROM top_client)
+),
+jobs AS (SELECT job_id FROM assigned_staff UNION SELECT job_id FROM planned_services)
+SELECT j.job_id,
+       (SELECT count(*) FROM raw_a WHERE raw_a.job_id = j.job_id) AS raw_actual_rows,
+       (SELECT count(*) FROM raw_a WHERE raw_a.job_id = j.job_id AND kept) AS kept_actual_rows,
+       (SELECT count(*) FROM raw_p WHERE raw_p.job_id = j.job_id) AS raw_planned_rows,
+       (SELECT count(*) FROM raw_p WHERE raw_p.job_id = j.job_id AND kept) AS kept_planned_rows,
+       (SELECT round(coalesce(sum(coalesce(required_qty, 0)), 0), 2) FROM raw_p
+         WHERE raw_p.job_id = j.job_id AND kept) AS kept_planned_qty
+FROM jobs j"""
