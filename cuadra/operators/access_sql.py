@@ -64,3 +64,11 @@ WHERE raw IS NOT NULL"""
 LATENCY_COUNTS_SQL = f"""
 SELECT {_CLASS} AS class, timezone('UTC', ts)::DATE AS day, count(*) AS n, count(*) FILTER (WHERE duration_ms > 500) AS over_500
 FROM {_UNIQUE} GROUP BY ALL"""
+
+RATE_LIMIT_STREAM_SQL = f"""
+SELECT c.class, client_ip, date_trunc('minute', timezone('UTC', ts)) AS window_start,
+       date_trunc('minute', timezone('UTC', ts)) + INTERVAL 1 MINUTE AS window_end, count(*) AS n,
+       any_value(l."limit")::INTEGER AS "limit"
+FROM (SELECT *, {_CLASS} AS class FROM {_UNIQUE} WHERE logged_at - ts <= INTERVAL 10 MINUTE) c
+JOIN {_LIMITS} USING (class)
+GROUP BY c.class, client_ip, window_start, window_end HAVING count(*) > any_value(l."limit")"""

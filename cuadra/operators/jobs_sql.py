@@ -208,3 +208,12 @@ SELECT p.job_id, p.prev_job_id, (t1.r - t0.r)::BIGINT AS delta_real, round(t1.e
        abs(t1.r - t0.r) <= 0.01 AND abs(round(t1.e - t0.e, 2)) <= 0.01 AND t1.k = t0.k AND s1.l = s0.l AS equivalent
 FROM pairs p JOIN tot t1 ON t1.job_id = p.job_id JOIN tot t0 ON t0.job_id = p.prev_job_id
 JOIN st s1 ON s1.job_id = p.job_id JOIN st s0 ON s0.job_id = p.prev_job_id"""
+
+RECONCILE_JOB_SQL = "WITH " + MERGED_CTES.strip() + f"""
+SELECT j.job_id, j.tenant_id, {_PERIOD} AS period, count(m.job_id) AS n_keys,
+       coalesce(sum(m.personal_real), 0)::BIGINT AS total_real,
+       round(coalesce(sum(m.personal_estimado), 0), 2) AS total_estimado,
+       count(m.job_id) FILTER (WHERE m.personal_real > 0 AND m.personal_estimado > 0) AS coincidencias
+FROM analysis_jobs j LEFT JOIN merged_result m USING (job_id)
+WHERE j.status IN ('succeeded', 'running')
+GROUP BY j.job_id, j.tenant_id, period"""

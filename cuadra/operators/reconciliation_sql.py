@@ -501,3 +501,44 @@ SELECT j.job_id,
        (SELECT round(coalesce(sum(coalesce(required_qty, 0)), 0), 2) FROM raw_p
          WHERE raw_p.job_id = j.job_id AND kept) AS kept_planned_qty
 FROM jobs j"""
+
+ANALYSIS_REPORT_SQL = over_merged("""
+SELECT job_id, 'Resultado_Final' AS sheet, count(*) AS rows FROM merged_result GROUP BY job_id
+UNION ALL SELECT DISTINCT job_id, 'Estadisticas', 10 FROM merged_result
+UNION ALL SELECT DISTINCT job_id, 'Investigacion', 10 FROM merged_result""")
+
+NOTEBOOK_REPORT_SQL = "WITH " + MERGED_CTES.strip() + _ENTITY_CTE + """
+SELECT job_id, 'Resultado_Completo' AS sheet, count(*) AS rows FROM merged_result GROUP BY job_id
+UNION ALL
+SELECT job_id, 'Analisis_Entidad', count(*) FROM merged_result
+WHERE cliente_final = (SELECT x FROM top_client) GROUP BY job_id
+UNION ALL
+SELECT job_id, 'Discrepancias_Mayores', count(*) FROM merged_result WHERE abs(diferencia) > 50 GROUP BY job_id
+UNION ALL
+SELECT job_id, 'Resumen_por_Cliente', count(DISTINCT (cliente_final, nombre_grupo_pa, nombre_grupo_sv))
+FROM merged_result GROUP BY job_id
+UNION ALL
+SELECT job_id, 'Top_Diferencias', least(count(*), 40) FROM merged_result GROUP BY job_id"""
+
+
+def _text(x: str) -> str:
+    """Report text of a 2-decimal double: '%.2f' without one trailing zero."""
+    return f"regexp_replace(printf('%.2f', {x}), '(\\.\\d)0$', '\\1')"
+
+
+STATS_REPORT_SQL = over_merged(f""", s AS (
+  SELECT job_id, count(*) AS total,
+         count(*) FILTER (WHERE personal_real > 0 AND personal_estimado > 0) AS complete,
+         count(*) FILTER (WHERE personal_real = 0 AND personal_estimado > 0) AS miss_pa,
+         count(*) FILTER (WHERE personal_real > 0 AND personal_estimado = 0) AS miss_sv,
+         count(*) FILTER (WHERE personal_real = 0 AND personal_estimado = 0) AS both_missing,
+         round(count(*) FILTER (WHERE personal_real > 0 AND personal_estimado > 0) * 100.0 / count(*), 2) AS pct,
+         sum(personal_real)::BIGINT AS real, round(sum(personal_estimado), 2) AS est, round(sum(diferencia), 2) AS dif
+  FROM merged_result GROUP BY job_id
+)
+SELECT job_id, metrica, valor FROM s, LATERAL (VALUES
+  ('Total de Registros', total::VARCHAR), ('Registros Completos', complete::VARCHAR),
+  ('Faltantes en PA', miss_pa::VARCHAR), ('Faltantes en SV', miss_sv::VARCHAR),
+  ('Completamente Faltantes', both_missing::VARCHAR), ('Porcentaje de Completitud', {_text('pct')} || '%'),
+  ('Total Personal Real', real::VARCHAR), ('Total Personal Estimado', {_text('est')}),
+  ('Total Diferencia', {_text('dif')}), ('Servicios Analizados', total::VARCHAR)) AS v(metrica, valor)""")
