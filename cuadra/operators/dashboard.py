@@ -217,3 +217,23 @@ def search_entity(clients: DataFrame, q: str, literal: bool = False) -> DataFram
 def use_snapshot(filters: Filters, snapshot_has_facets: bool) -> bool:
     """Serve metrics from the stored snapshot unless a filter is set or it lacks facet lists."""
     return not filters.selected() and snapshot_has_facets
+
+
+def facet_counts(merged: DataFrame) -> DataFrame:
+    """Per job, filter and value: merged rows, actual and planned head-count carrying that value.
+
+    A row's value for a filter is its first non-blank column in the filter's
+    column list (planned side first); rows without one are not counted for
+    that filter. One pass: each row emits up to six (filter, value) entries
+    and a partial-then-final aggregate sums them.
+    """
+    entries = []
+    for facet, cols in FACETS:
+        value = F.coalesce(*[F.when(~is_blank(c), F.col(c)) for c in cols])
+        entries.append(F.struct(F.lit(facet).alias("facet"), value.alias("value")))
+    exploded = merged.select("job_id", "personal_real", "personal_estimado", F.inline(F.array(*entries)))
+    return exploded.filter(F.col("value").isNotNull()).groupBy("job_id", "facet", "value").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("personal_real").cast("bigint").alias("pa"),
+        F.sum("personal_estimado").alias("sv"),
+    )

@@ -59,3 +59,8 @@ def search_detail(spark: SparkSession, base: str, q: str = DEFAULT_DETAIL_SEARCH
 def search_entity(spark: SparkSession, base: str, q: str = DEFAULT_ENTITY_SEARCH) -> DataFrame:
     """Client-table rows matching a regular-expression search."""
     return dash.search_entity(entity_clients(spark, base), q)
+
+
+def facet_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Keys and head-count behind every value of every dashboard filter, per job."""
+    return dash.facet_counts(merged_result(spark, base))

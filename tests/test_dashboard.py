@@ -78,3 +78,15 @@ def test_page_totals_sum_the_page(merged):
     totals = {r["job_id"]: r for r in dash.page_totals(clients, 1, 20).collect()}
     for job, r in totals.items():
         assert r["rows"] == min(20, clients.filter(F.col("job_id") == job).count())
+
+
+def test_facet_counts_cover_facet_values(merged):
+    counts = dash.facet_counts(merged)
+    per = {}
+    for r in counts.collect():
+        per.setdefault((r["job_id"], r["facet"]), set()).add(r["value"])
+    for r in dash.facet_values(merged).collect():
+        assert set(r["values"]) <= per.get((r["job_id"], r["facet"]), set())
+    zona = counts.filter(F.col("facet") == "zona").groupBy("job_id").agg(F.sum("rows").alias("n"))
+    direct = merged.filter(F.col("zona_sv").isNotNull() & (F.col("zona_sv") != "")).groupBy("job_id").count()
+    assert sorted(map(tuple, zona.collect())) == sorted(map(tuple, direct.collect()))
