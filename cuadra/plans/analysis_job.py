@@ -247,7 +247,12 @@ def reconcile_job(spark: SparkSession, base: str) -> DataFrame:
     root = job_root(spark, base)
     jobs = read_table(spark, base, "analysis_jobs")
     run = runnable_jobs(jobs)
-    merged = write_merged(spark, base, root)
+    try:
+        merged = write_merged(spark, base, root)
+    except MissingColumnsError as exc:
+        failed = run.select("job_id", F.lit("failed").alias("status"), F.lit(str(exc)).alias("error_message"))
+        _overwrite_partitions(failed, f"{root}/status", ["job_id"])
+        raise
     summary = job_summaries(run, merged)
     _overwrite_partitions(summary, f"{root}/summary", ["job_id"])
     summary = spark.read.parquet(f"{root}/summary").withColumn("job_id", F.col("job_id").cast("bigint"))

@@ -64,3 +64,14 @@ def test_snapshot_upsert_is_order_and_batch_independent(spark, sf0001, tmp_path)
               cols)
     assert a == b
     assert len(a) == len({(t, p) for t, p, *_ in a})
+
+
+def test_reconcile_job_fails_listing_missing_columns(spark, sf0001, tmp_path):
+    from cuadra.sources.tables import read_table
+    staff = read_table(spark, sf0001, "assigned_staff").drop("cod_unid")
+    try:
+        aj.require_columns(staff, aj.REQUIRED_ACTUAL, "assigned_staff")
+    except aj.MissingColumnsError as exc:
+        assert exc.missing == ["cod_unid"] and "row_id" in exc.found
+    else:
+        raise AssertionError("missing column not reported")
