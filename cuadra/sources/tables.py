@@ -44,14 +44,3 @@ def read_table(spark: SparkSession, base: str, name: str, spread: bool | None =
         return df
     key = COPY_KEYS.get(name)
     return df.repartition(cores, key) if key else df.repartition(cores)
-
-
-def read_unique(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read a table keeping one row per copy key (whole-row repeats once).
-
-    Rows sharing the copy key are identical, so any survivor is the row.
-    The shuffle is on a near-unique key and therefore never skewed.
-    """
-    df = read_table(spark, base, name)
-    key = COPY_KEYS.get(name)
-    return df.dropDuplicates([key]) if key else df

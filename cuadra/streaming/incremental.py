@@ -20,9 +20,6 @@ from cuadra.sources import grids as G
 from cuadra.sources.tables import read_table
 from cuadra.streaming.sources import read_stream, run_folder
 
-SIDE_ORDER = {G.ACTUAL_SIDE: 0, G.PLANNED_SIDE: 1}
-
-
 def _with_row_id(rows: DataFrame) -> DataFrame:
     """Ingested rows carry no row id; (file, sheet row) identifies each one."""
     return rows.withColumn("row_id", F.xxhash64("file_id", "row_no"))
