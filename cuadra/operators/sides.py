@@ -220,7 +220,7 @@ def side_row_accounting(staff: DataFrame, planned: DataFrame) -> DataFrame:
     full outer join on job_id pairs them.
     """
     a = (
-        clean_actual_rows(staff.dropDuplicates(["row_id"]))
+        clean_actual_rows(staff).select("job_id", "row_id", "status_ok", "key_ok").distinct()
         .groupBy("job_id")
         .agg(
             F.count(F.lit(1)).alias("pa_rows"),
@@ -250,9 +250,9 @@ def source_entity_lookup(staff: DataFrame, planned: DataFrame, client: str) -> D
 
     Shows where a client's staff was lost before reconciliation.
     """
-    raw_actual = staff.dropDuplicates(["row_id"]).withColumn("_raw_client", strip_ws("cod_cliente"))
+    raw_actual = staff.withColumn("_raw_client", strip_ws("cod_cliente"))
     a = (
-        clean_actual_rows(raw_actual)
+        clean_actual_rows(raw_actual).select("job_id", "row_id", "_raw_client", "status_ok", "key_ok").distinct()
         .groupBy("job_id")
         .agg(
             F.count_if(F.col("_raw_client") == client).alias("raw_actual_rows"),

@@ -66,7 +66,7 @@ def most_frequent_client(spark: SparkSession, base: str) -> tuple[str | None, st
     Used as the default drill-down entity. Only the two winning values reach
     the driver; the counts are grouped aggregates.
     """
-    staff = actual_rows(spark, base).dropDuplicates(["row_id"])
+    staff = actual_rows(spark, base).select("row_id", "cod_cliente", "cod_unid").distinct()
     top = (
         staff.filter(F.col("cod_cliente").isNotNull())
         .groupBy("cod_cliente").count()
