@@ -17,8 +17,8 @@ from cuadra.operators import investigate as inv
 from cuadra.operators import jobs as J
 from cuadra.operators import merge, rollups, sides
 from cuadra.plans.periods import chosen_merged_input
-from cuadra.plans.reconciliation import actual_rows, merged_result, most_frequent_client, planned_rows
-from cuadra.sources.tables import read_table
+from cuadra.plans.reconciliation import merged_result, most_frequent_client
+from cuadra.sources.tables import read_table, spread_rows
 from cuadra.streaming.sources import run_folder
 
 RUNNABLE_STATUSES = ("succeeded", "running")
@@ -73,14 +73,15 @@ def runnable_jobs(jobs: DataFrame) -> DataFrame:
 def write_merged(spark: SparkSession, base: str, root: str) -> DataFrame:
     """Reconcile every runnable job and write merged rows partitioned by tenant, period and job."""
     jobs = read_table(spark, base, "analysis_jobs")
-    staff, planned = actual_rows(spark, base), planned_rows(spark, base)
+    staff = read_table(spark, base, "assigned_staff", spread=False)
+    planned = read_table(spark, base, "planned_services", spread=False)
     require_columns(staff, REQUIRED_ACTUAL, "assigned_staff")
     require_columns(planned, REQUIRED_PLANNED, "planned_services")
     run = runnable_jobs(jobs)
     ids = run.select("job_id")
     merged = merge.merged_result(
-        sides.side_actual(staff.join(ids, "job_id", "left_semi")),
-        sides.side_planned(planned.join(ids, "job_id", "left_semi")),
+        sides.side_actual(spread_rows(staff.join(ids, "job_id", "left_semi"), "assigned_staff")),
+        sides.side_planned(spread_rows(planned.join(ids, "job_id", "left_semi"), "planned_services")),
     )
     tagged = merged.join(run.select("job_id", "tenant_id", "period"), "job_id")
     _overwrite_partitions(tagged, f"{root}/merged", ["tenant_id", "period", "job_id"])

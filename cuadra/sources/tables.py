@@ -37,8 +37,16 @@ def read_table(spark: SparkSession, base: str, name: str, spread: bool | None =
     df = spark.read.parquet(table_path(base, name))
     if spread is None:
         spread = name in SPREAD_TABLES
-    if not spread:
-        return df
+    return spread_rows(df, name) if spread else df
+
+
+def spread_rows(df: DataFrame, name: str) -> DataFrame:
+    """Spread rows of table ``name`` over all cores when they sit in fewer partitions.
+
+    Use after narrow steps that drop rows (such as a broadcast semi join to
+    the jobs of interest), so dropped rows are never shuffled.
+    """
+    spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
