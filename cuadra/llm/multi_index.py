@@ -100,7 +100,7 @@ def valid_vectors(vectors: DataFrame, id: str, vector: str) -> DataFrame:
     return vectors.select(F.col(id).alias("id"), vec.alias("vec")).where("id is not null and vec is not null").where(~bad & F.exists("vec", lambda x: x != 0))
 
 
-def nearest(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", every: int = 50, k: int = 5, recall: float = 0.95, least: int = 2000) -> DataFrame:
+def nearest(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", every: int = 50, k: int = 5, recall: float = 0.97, least: int = 2000) -> DataFrame:
     """The k nearest of all other rows for each row whose id is divisible by ``every``.
 
     Returns query_id, rank (from 1), vec_id and score, the cosine; ties go to
