@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -38,8 +38,9 @@ NONE = 2**31 - 1  # rank of a pair that never merges
 SPREAD = 0x9E3779B97F4A7C15  # odd multiplier of the pair hash
 LONG_PIECE = 256  # bytes; longer pieces merge over a heap, as a matrix round costs their whole length
 MATRIX_CELLS = 2**19
-KNOWN_WORDS = 400_000  # encoded words that a task remembers
-SLICE_CHARS = 2_000_000  # characters split into words at once
+KNOWN_WORDS = 150_000  # encoded words that a task remembers
+ROWS = 500  # texts returned at once
+SLICE_CHARS = 1_000_000  # characters split into words at once
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -115,7 +116,7 @@ class Encoder:
         ids = {t: i for i, t in enumerate(tokens)}
         self.byte_ids = np.array([ids[bytes([b])] for b in range(256)], np.int32)
 
-    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Packed ids of each text; new words of many texts share a matrix."""
         some, size = [], 0
         for text in texts:
@@ -240,7 +241,8 @@ def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(*model.value)
         for texts in batches:
-            yield pa.array(encoder.encode_all([t or "" for t in texts.to_pylist()]), pa.binary())
+            for start in range(0, len(texts), ROWS):
+                yield pa.array(encoder.encode_all(t.as_py() or "" for t in texts[start: start + ROWS]), pa.binary())
 
     return encoded(text)
 
@@ -257,7 +259,9 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
         tokens = [t or "�".encode() for t in model.value] + ["�".encode()]
         last = len(tokens) - 1
         for packed in batches:
-            yield pa.array((b"".join(map(tokens.__getitem__, np.minimum(np.frombuffer(x or b"", "<u4"), last).tolist())) for x in packed.to_pylist()), pa.binary())
+            for start in range(0, len(packed), ROWS):
+                ids = (np.minimum(np.frombuffer(x.as_py() or b"", "<u4"), last).tolist() for x in packed[start: start + ROWS])
+                yield pa.array((b"".join(map(tokens.__getitem__, x)) for x in ids), pa.binary())
 
     return decoded(ids)
 
