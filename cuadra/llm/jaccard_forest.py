@@ -94,7 +94,7 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def compare(ids: np.ndarray, side: np.ndarray, texts: list[str], size: int, threshold: float) -> Iterator[tuple[int, int, int]]:
-    """(node, number of links, smallest linked node) for the texts of one block.
+    """(node, number of links, smallest node that links within the block lead to) for its texts.
 
     Side 0 alone is compared with itself, sides 0 and 1 with each other.
     """
@@ -107,11 +107,16 @@ def compare(ids: np.ndarray, side: np.ndarray, texts: list[str], size: int, thre
     shared = overlaps([grams[i] for i in left], [grams[i] for i in right]).astype(np.float64)
     union = count[left][:, None] + count[right] - shared
     linked = (shared >= threshold * union - 1e-9) & (ids[left][:, None] != ids[right])
-    for own, other, links in ((left, right, linked), (right, left, linked.T))[: 2 if side.any() else 1]:
-        least = np.where(links, ids[other], np.iinfo(np.int64).max).min(axis=1)
-        n = links.sum(axis=1)
+    root = ids.copy()
+    while True:  # every text takes the smallest root among its linked texts
+        before = root.copy()
+        for own, other, links in ((left, right, linked), (right, left, linked.T)):
+            root[own] = np.minimum(root[own], np.where(links, root[other], np.iinfo(np.int64).max).min(axis=1))
+        if (root == before).all():
+            break
+    for own, n in ((left, linked.sum(axis=1)), (right, linked.sum(axis=0)))[: 2 if side.any() else 1]:
         for i in np.flatnonzero(n).tolist():
-            yield int(ids[own[i]]), int(n[i]), int(least[i])
+            yield int(ids[own[i]]), int(n[i]), int(root[own[i]])
 
 
 def verified(blocks: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -119,7 +124,7 @@ def verified(blocks: DataFrame, size: int, threshold: float) -> DataFrame:
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ([], [], []))], ["node", "links", "least"])
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ([], [], []))], ["node", "links", "root"])
 
         key, held, out = None, [], []
 
@@ -139,7 +144,7 @@ def verified(blocks: DataFrame, size: int, threshold: float) -> DataFrame:
         finish()
         yield result(out)
 
-    return blocks.select("grp", "one", "two", "side", "node", "text").mapInArrow(compared, "node bigint, links bigint, least bigint")
+    return blocks.select("grp", "one", "two", "side", "node", "text").mapInArrow(compared, "node bigint, links bigint, root bigint")
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall: float = 0.995) -> DataFrame:
@@ -175,9 +180,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, re
         F.col("root").alias("grp"), F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"),
         (F.col("part") > F.col("other")).cast("int").alias("side"), "node", "text")
     blocks = blocks.repartition("grp", "one", "two").sortWithinPartitions("grp", "one", "two")
-    links = materialize(verified(blocks, size, threshold).groupBy("node", "least").agg(F.sum("links").alias("links")))
+    links = materialize(verified(blocks, size, threshold).groupBy("node", "root").agg(F.sum("links").alias("links")))
 
-    roots = components(links.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    roots = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("node").agg(F.sum("links").alias("n_links"))
     classes = texts.select("text_id", *key).join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").join(counts.withColumnRenamed("node", "text_id"), "text_id", "left")
     out = rows.select("doc_id", *key).join(classes, key, "left")

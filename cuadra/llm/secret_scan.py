@@ -68,7 +68,7 @@ def entropy_runs(string: str, least: float, window: int = WINDOW) -> Iterator[tu
     counts n; moving the window by one changes two counts, so the sum is kept
     up to date instead of counted anew.
     """
-    weight = [n * math.log2(n) if n else 0.0 for n in range(window + 1)]
+    weight = [n * math.log2(n) if n else 0.0 for n in range(window + 2)]
     counts: dict[str, int] = {}
     total, most, run = 0.0, (math.log2(window) - least) * window + 1e-9, None
     for i, c in enumerate(string):

@@ -32,10 +32,10 @@ MEASURES = {
     "loud": (0.02, 0.20),  # exclamation pairs a word
     "sameness": (0.75, 0.92),  # share of the first 200 words that occurred before
 }
-# Two labellers call a document fine: one if every measure is usual, one if
-# nearly all of its characters are letters and spaces.
-LABELLERS = (*MEASURES, "usual", "letters")
-LETTERS_SYMBOLS = 0.08
+# Two labellers call a document fine: one if every measure is usual, one if it
+# has few symbols and few repeated words.
+LABELLERS = (*MEASURES, "usual", "plain")
+PLAIN = 0.08
 FEW_WORDS = 12  # a document of fewer words gets no votes and teaches nothing
 FEW_CHARS = 60  # added to the size of which features are shares, so that a short text shows little of them
 
@@ -68,7 +68,7 @@ def votes(text: str | None, values: list[float]) -> str:
     if len((text or "").split(None, FEW_WORDS)) < FEW_WORDS:
         return ""
     usual = all(v <= fine for v, (fine, _) in zip(values, MEASURES.values()))
-    return "".join("j" if v >= junk else "-" for v, (_, junk) in zip(values, MEASURES.values())) + "-f"[usual] + "-f"[values[0] < LETTERS_SYMBOLS]
+    return "".join("j" if v >= junk else "-" for v, (_, junk) in zip(values, MEASURES.values())) + "-f"[usual] + "-f"[values[0] < PLAIN and values[2] < PLAIN]
 
 
 def features(text: str | None, values: list[float]) -> np.ndarray:
@@ -109,14 +109,19 @@ def fit_labellers(patterns: dict[str, int], rounds: int = 200) -> dict[str, floa
     return dict(zip(patterns, chance[:, 0].tolist()))
 
 
-def fit_scorer(x: np.ndarray, y: np.ndarray, rounds: int = 400, rate: float = 2.0, decay: float = 1e-4) -> np.ndarray:
-    """Logistic regression on soft labels; the last weight is the constant."""
+def fit_scorer(x: np.ndarray, y: np.ndarray, rounds: int = 400, decay: float = 1e-4) -> np.ndarray:
+    """Logistic regression on soft labels by accelerated gradient steps; the last weight is the constant."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    w, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
-    for _ in range(rounds):
-        slope = x.T @ (1 / (1 + np.exp(-(x @ w))) - y) / len(x) + decay * w
-        speed = 0.9 * speed - rate * 0.1 * slope
-        w += speed
+    widest = np.ones(x.shape[1], np.float32)
+    for _ in range(20):  # the direction along which the loss bends most bounds the step
+        widest = x.T @ (x @ widest) / len(x)
+        bend = np.linalg.norm(widest)
+        widest /= bend
+    w = ahead = np.zeros(x.shape[1], np.float32)
+    for i in range(rounds):
+        slope = x.T @ (1 / (1 + np.exp(-(x @ ahead))) - y) / len(x) + decay * ahead
+        before, w = w, ahead - slope / (0.26 * bend + decay)
+        ahead = w + i / (i + 3) * (w - before)
     return w
 
 
