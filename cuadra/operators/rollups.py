@@ -167,7 +167,7 @@ def client_group_summary(merged: DataFrame) -> DataFrame:
         F.col("diferencia").desc(), F.col("cliente_final").asc_nulls_first(),
         F.col("nombre_grupo_pa").asc_nulls_first(), F.col("nombre_grupo_sv").asc_nulls_first(),
     )
-    return g.withColumn("rank", F.row_number().over(w)).select(
+    return g.withColumn("rank", F.row_number().over(w).cast("bigint")).select(
         "job_id", "rank", "cliente_final", "nombre_grupo_pa", "nombre_grupo_sv", "total_real",
         "total_estimado", "servicios", "diferencia", "cobertura",
     )

@@ -9,6 +9,8 @@ recomputing it, which also cuts the lineage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from cuadra.operators import jobs as J
 from cuadra.operators import merge, rollups, sides
 from cuadra.plans.periods import chosen_merged_input
 from cuadra.plans.reconciliation import merged_result, most_frequent_client
-from cuadra.sources.tables import read_table, spread_rows
+from cuadra.sources.tables import by_copy_key, read_table
 from cuadra.streaming.sources import run_folder
 
 RUNNABLE_STATUSES = ("succeeded", "running")
@@ -70,22 +72,27 @@ def runnable_jobs(jobs: DataFrame) -> DataFrame:
         "job_id", "tenant_id", "period", "created_at")
 
 
-def write_merged(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """Reconcile every runnable job and write merged rows partitioned by tenant, period and job."""
+def write_merged(spark: SparkSession, base: str, root: str) -> tuple[DataFrame, str]:
+    """Reconcile every runnable job and write merged rows partitioned by tenant, period and job.
+
+    Each run writes a folder of its own below ``<root>/merged``, so rows of an
+    earlier run never mix with it. Returns the written rows and their folder.
+    """
     jobs = read_table(spark, base, "analysis_jobs")
-    staff = read_table(spark, base, "assigned_staff", spread=False)
-    planned = read_table(spark, base, "planned_services", spread=False)
+    staff = read_table(spark, base, "assigned_staff")
+    planned = read_table(spark, base, "planned_services")
     require_columns(staff, REQUIRED_ACTUAL, "assigned_staff")
     require_columns(planned, REQUIRED_PLANNED, "planned_services")
     run = runnable_jobs(jobs)
     ids = run.select("job_id")
     merged = merge.merged_result(
-        sides.side_actual(spread_rows(staff.join(ids, "job_id", "left_semi"), "assigned_staff")),
-        sides.side_planned(spread_rows(planned.join(ids, "job_id", "left_semi"), "planned_services")),
+        sides.side_actual(by_copy_key(staff.join(ids, "job_id", "left_semi"), "assigned_staff")),
+        sides.side_planned(planned.join(ids, "job_id", "left_semi")),
     )
     tagged = merged.join(run.select("job_id", "tenant_id", "period"), "job_id")
-    _overwrite_partitions(tagged, f"{root}/merged", ["tenant_id", "period", "job_id"])
-    return spark.read.parquet(f"{root}/merged")
+    folder = f"{root}/merged/{uuid.uuid4()}"
+    tagged.write.partitionBy("tenant_id", "period", "job_id").parquet(folder)
+    return spark.read.schema(tagged.schema).parquet(folder), folder
 
 
 def job_summaries(run: DataFrame, merged: DataFrame) -> DataFrame:
@@ -109,30 +116,26 @@ def job_summaries(run: DataFrame, merged: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- reports
 
 def write_report(datasets: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each named dataset partitioned by job and return the manifest.
+    """Write each named dataset by job and return the manifest (job_id, sheet, rows, path).
 
-    Layout: ``<root>/<sheet>/job_id=<id>/``; a job's report is the set of
-    its partitions across sheets. Row counts come from the written files.
-    A job with no rows for a sheet gets no partition there and no manifest
-    row. The manifest (job_id, sheet, rows, path) is written next to them.
+    Every run writes a folder of its own with one folder per job, which holds
+    the job's sheets: ``<root>/<run>/job_id=<id>/sheet=<name>/``. A sheet
+    without rows is not written. The manifest next to the runs is replaced
+    last and lists only the newest run, so sheets that a re-run no longer has
+    are gone for its readers.
     """
     spark = next(iter(datasets.values())).sparkSession
-    parts = []
+    folder = f"{root}/{uuid.uuid4()}"
+    manifest = None
+    for sheet, df in datasets.items():
+        df.withColumn("sheet", F.lit(sheet)).write.mode("append").partitionBy("job_id", "sheet").parquet(folder)
     for sheet, df in datasets.items():
-        path = f"{root}/{sheet}"
-        _overwrite_partitions(df, path, ["job_id"])
-        written = _read_if_exists(spark, path)
-        if written is None:  # an empty dataset writes no partition
-            continue
-        counts = written.groupBy("job_id").agg(F.count(F.lit(1)).alias("rows"))
-        counts = counts.withColumn("sheet", F.lit(sheet)).withColumn(
-            "path", F.concat(F.lit(f"{path}/job_id="), F.col("job_id").cast("string")))
-        parts.append(counts)
-    manifest = parts[0]
-    for p in parts[1:]:
-        manifest = manifest.unionByName(p)
-    manifest = manifest.select("job_id", "sheet", F.col("rows").cast("bigint"), "path")
-    manifest.write.mode("overwrite").parquet(f"{root}/_manifest")
+        # Only the sheet's own partitions are read; its rows are counted from the written files.
+        written = spark.read.schema(df.select("job_id").schema.add("sheet", "string")).parquet(folder).where(F.col("sheet") == sheet)
+        counts = written.groupBy("job_id", "sheet").agg(F.count(F.lit(1)).alias("rows"))
+        manifest = counts if manifest is None else manifest.unionByName(counts)
+    path = F.concat(F.lit(f"{folder}/job_id="), F.col("job_id").cast("string"), F.lit("/sheet="), "sheet")
+    manifest.select("job_id", "sheet", "rows", path.alias("path")).write.mode("overwrite").parquet(f"{root}/_manifest")
     return spark.read.parquet(f"{root}/_manifest")
 
 
@@ -221,10 +224,11 @@ def upsert_snapshots(spark: SparkSession, candidates: DataFrame, table: str) ->
         touched = candidates.select(*SNAPSHOT_KEY).distinct()
         old = existing.join(touched, SNAPSHOT_KEY, "left_semi").select(
             *[F.col(f.name).cast(f.dataType) for f in candidates.schema.fields])
+        old = old.join(candidates.select("job_id"), "job_id", "left_anti")  # a re-run replaces its own figures
         combined = candidates.unionByName(old)
     final = newest_per_period(combined).checkpoint(eager=True)
     _overwrite_partitions(final, table, SNAPSHOT_KEY)
-    return spark.read.parquet(table)
+    return spark.read.schema(final.schema).parquet(table)
 
 
 def snapshot_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -249,7 +253,7 @@ def reconcile_job(spark: SparkSession, base: str) -> DataFrame:
     jobs = read_table(spark, base, "analysis_jobs")
     run = runnable_jobs(jobs)
     try:
-        merged = write_merged(spark, base, root)
+        merged, folder = write_merged(spark, base, root)
     except MissingColumnsError as exc:
         failed = run.select("job_id", F.lit("failed").alias("status"), F.lit(str(exc)).alias("error_message"))
         _overwrite_partitions(failed, f"{root}/status", ["job_id"])
@@ -261,12 +265,13 @@ def reconcile_job(spark: SparkSession, base: str) -> DataFrame:
     client, unit = most_frequent_client(spark, base)
     job_merged = merged.drop("tenant_id", "period")
     write_report(analysis_report_datasets(job_merged, client, unit), f"{root}/report")
-    upsert_snapshots(spark, snapshot_candidates(jobs, job_merged), f"{root}/snapshots")
+    finished = jobs.withColumn("status", F.when(F.col("status").isin(*RUNNABLE_STATUSES), J.SUCCEEDED).otherwise(F.col("status")))
+    upsert_snapshots(spark, snapshot_candidates(finished, job_merged), f"{root}/snapshots")
 
     artifacts = summary.select(
         "job_id", F.inline(F.array(
             F.struct(F.lit("parquet").alias("kind"),
-                     F.concat(F.lit(f"{root}/merged/"), F.lit("tenant_id="), F.col("tenant_id").cast("string"),
+                     F.concat(F.lit(f"{folder}/tenant_id="), F.col("tenant_id").cast("string"),
                               F.lit("/period="), F.col("period").cast("string"), F.lit("/job_id="),
                               F.col("job_id").cast("string")).alias("file_path")),
             F.struct(F.lit("report").alias("kind"), F.lit(f"{root}/report").alias("file_path")),

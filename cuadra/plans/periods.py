@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cuadra.operators import jobs as J
 from cuadra.operators import merge, periods, sides
 from cuadra.plans.reconciliation import actual_rows, merged_result
-from cuadra.sources.tables import read_table, spread_rows
+from cuadra.sources.tables import by_copy_key, read_table
 
 
 def analysis_jobs(spark: SparkSession, base: str) -> DataFrame:
@@ -52,9 +52,9 @@ def chosen_merged_input(spark: SparkSession, base: str) -> DataFrame:
     aggregation, so months not shown cost nothing downstream.
     """
     jobs = analysis_jobs(spark, base)
-    staff = periods.restrict_to_chosen(jobs, read_table(spark, base, "assigned_staff", spread=False))
-    planned = periods.restrict_to_chosen(jobs, read_table(spark, base, "planned_services", spread=False))
-    staff, planned = spread_rows(staff, "assigned_staff"), spread_rows(planned, "planned_services")
+    staff = periods.restrict_to_chosen(jobs, read_table(spark, base, "assigned_staff"))
+    planned = periods.restrict_to_chosen(jobs, read_table(spark, base, "planned_services"))
+    staff = by_copy_key(staff, "assigned_staff")
     return merge.merged_result(sides.side_actual(staff), sides.side_planned(planned))
 
 

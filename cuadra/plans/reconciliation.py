@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from cuadra.operators import merge, metrics, rollups, sides
 from cuadra.session import materialize
-from cuadra.sources.tables import read_table
+from cuadra.sources.tables import by_copy_key, read_table
 
 
 def actual_rows(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "assigned_staff")
+    return by_copy_key(read_table(spark, base, "assigned_staff"), "assigned_staff")
 
 
 def planned_rows(spark: SparkSession, base: str) -> DataFrame:

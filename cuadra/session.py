@@ -50,10 +50,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
     Jobs that cut lineage or keep streaming state must write to storage every
     executor can reach, so on a cluster ``spark.checkpoint.dir`` must be set.
-    A fallback is for single-machine runs such as tests.
+    A fallback is for sessions whose executors run in the same process as the
+    driver; any other session without the setting is an error.
     """
     value = checkpoint_dir(spark)
     if not value:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         if fallback is None:
             fallback = tempfile.mkdtemp(prefix="cuadra-checkpoints-")
         os.makedirs(fallback, exist_ok=True)

@@ -37,16 +37,18 @@ def number_rows(df: DataFrame, file_col: str = "_file", split_col: str = "_split
 
 
 def read_csv_grid(spark: SparkSession, path: str, side: str, job_id: int | None = None, sep: str = ",",
-                  encoding: str = "UTF-8", null_value: str | None = None, max_columns: int = 256) -> DataFrame:
+                  encoding: str = "UTF-8", null_value: str | None = None) -> DataFrame:
     """Read delimited sheet files as grid rows (line_id, file_id, job_id, side, sheet_name, row_no, cells).
 
-    Every cell is read as text with an explicit schema of ``max_columns``
-    string columns (title rows are narrower than the table, so the width
-    is not taken from the first line). ``file_id`` is a hash of the file
+    Every cell is read as text. The sheet is as wide as its widest line by
+    separators, which a first pass counts (title rows are narrower than the
+    table, so the first line does not tell). ``file_id`` is a hash of the file
     path; rows keep file order through the scan's split start and a
     per-split increasing id.
     """
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
+    separators = F.length("value") - F.length(F.replace("value", F.lit(sep), F.lit("")))
+    widest = spark.read.text(path).agg(F.max(separators)).first()[0] or 0
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(widest // len(sep) + 1)])
     reader = spark.read.schema(schema).option("header", "false").option("sep", sep).option("encoding", encoding)
     reader = reader.option("mode", "PERMISSIVE")
     if null_value is not None:

@@ -21,34 +21,18 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# Row tables whose rows get heavy per-row work (cleaning, classification).
-SPREAD_TABLES = ("assigned_staff", "planned_services", "access_log")
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one table as it is stored."""
+    return spark.read.parquet(table_path(base, name))
 
 
-def read_table(spark: SparkSession, base: str, name: str, spread: bool | None = None) -> DataFrame:
-    """Read one table; spread a row table scanned as fewer splits than cores over all cores.
+def by_copy_key(df: DataFrame, name: str) -> DataFrame:
+    """Rows of table ``name`` partitioned on the column that identifies copies.
 
-    Large tables scan as many splits and are returned as read. A row table
-    stored as a few unsplittable row groups would otherwise run all its
-    row-level work (cleaning, parsing) in one task; it is hash-partitioned
-    on its copy key (or round-robin), which later de-duplication reuses.
-    Small bookkeeping tables are read as they are.
+    De-duplication needs that shuffle anyway and reuses it; doing it before
+    the per-row work (cleaning, classification) spreads that work evenly,
+    however the table is stored. Restrict rows first, so that dropped rows are
+    not shuffled. Tables without copies stay as they are.
     """
-    df = spark.read.parquet(table_path(base, name))
-    if spread is None:
-        spread = name in SPREAD_TABLES
-    return spread_rows(df, name) if spread else df
-
-
-def spread_rows(df: DataFrame, name: str) -> DataFrame:
-    """Spread rows of table ``name`` over all cores when they sit in fewer partitions.
-
-    Use after narrow steps that drop rows (such as a broadcast semi join to
-    the jobs of interest), so dropped rows are never shuffled.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
     key = COPY_KEYS.get(name)
-    return df.repartition(cores, key) if key else df.repartition(cores)
+    return df.repartition(key) if key else df

@@ -1,17 +1,21 @@
 """Continuous access-log jobs: rate-limit violations and audit records.
 
-Both read the access log as a file stream in arrival order and keep their
-progress in a checkpoint, so a stopped job resumes where it left off and
-re-delivered rows never count twice.
+Both read the access log as a file stream and keep their progress in a
+checkpoint, so a stopped job resumes where it left off. What they have
+written decides whether a row is new, not a watermark: files may step back in
+time, and re-delivered rows never count twice. Tables are partitioned by day,
+and each batch reads and writes only the days its rows fall on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.operators.access import audit_rows, classify
-from cuadra.streaming.sources import read_stream, run_folder
+from cuadra.operators.access import audit_rows, classify, rate_limit_windows, unique_requests
+from cuadra.streaming.sources import read_batches, read_stream, run_folder
 
 LATENESS_BOUND_S = 10 * 60
 
@@ -21,86 +25,84 @@ def on_time(log: DataFrame, bound_s: int = LATENESS_BOUND_S) -> DataFrame:
     return log.filter((F.unix_micros("logged_at") - F.unix_micros("ts")) <= bound_s * 1_000_000)
 
 
-def violation_counts(stream: DataFrame, bound_s: int = LATENESS_BOUND_S, window: str = "1 minute") -> DataFrame:
-    """Running request counts per (class, address, window) over on-time, de-duplicated rows.
+def on_days_of(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows of ``table`` from the first to the last day of ``rows``; other days' files are not read."""
+    first, last = rows.agg(F.min("day"), F.max("day")).first()
+    return table.where(F.col("day").between(first, last)) if first else table.where("false")
+
 
-    Rows are filtered by their own arrival delay, so the result does not
-    depend on batch boundaries. The watermark (lateness bound plus one
-    window) only evicts state: a row that passed the filter is never older
-    than it, because the log arrives in arrival-time order.
+def append_new(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Appends the requests that no other batch has written; returns what it wrote.
+
+    A batch owns the folder ``batch_id=<n>``, which a retry overwrites.
     """
-    delay = f"{bound_s + 60} seconds"
-    rows = classify(on_time(stream, bound_s)).filter(F.col("class") != "static")
-    rows = rows.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["request_id"])
-    return rows.groupBy("class", "client_ip", F.window("ts", window), "limit").agg(F.count(F.lit(1)).alias("n"))
+    rows = unique_requests(rows).withColumn("day", F.to_date("ts"))
+    own = f"{table}/batch_id={batch_id}"
+    rows.limit(0).write.mode("overwrite").partitionBy("day").parquet(own)  # the table exists, and a broken attempt's rows are gone
+    written = read_batches(rows, table).where(F.col("batch_id") != batch_id)
+    fresh = rows.join(on_days_of(written, rows).select("request_id"), "request_id", "left_anti").select(rows.columns)
+    fresh.write.mode("overwrite").partitionBy("day").parquet(own)
+    return rows.sparkSession.read.schema(rows.schema).parquet(own)
 
 
-def latest_violations(updates: DataFrame) -> DataFrame:
-    """Final count per window from the appended updates (counts only grow)."""
-    g = updates.groupBy("class", "client_ip", "window_start", "window_end", "limit").agg(F.max("n").alias("n"))
-    return g.select("class", "client_ip", "window_start", "window_end", "n", "limit")
+def run_batches(stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None]) -> None:
+    """Process all files that have arrived, batch by batch."""
+    query = (
+        stream.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{folder}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+VIOLATIONS = "class string, client_ip string, window_start timestamp, window_end timestamp, n bigint, limit int, day date"
 
 
 def run_rate_limit_stream(spark: SparkSession, base: str, folder: str | None = None,
                           max_files_per_trigger: int | None = None) -> str:
-    """Process all available access-log files; return the folder of violation updates.
+    """Process all available access-log files; return the table of violating windows.
 
-    Each micro-batch writes the windows whose running count exceeds the
-    limit into its own ``batch_id=`` folder, overwriting it on a retry, so
-    output is idempotent per batch.
+    On-time requests are kept by day. After each batch the windows of its
+    days are counted anew and replace those days in the table, so a window
+    has one row with its count so far, whichever files its rows came in.
     """
     folder = folder or run_folder(spark, "rate-limit-stream", base)
-    updates_path = f"{folder}/updates"
+    table = f"{folder}/violations"
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        out = df.filter(F.col("n") > F.col("limit")).select(
-            "class", "client_ip", F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"), "n", "limit",
-        )
-        out.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = classify(on_time(batch)).filter(F.col("class") != "static").select("request_id", "ts", "client_ip", "path")
+        fresh = append_new(rows, f"{folder}/requests", batch_id)
+        kept = on_days_of(read_batches(fresh, f"{folder}/requests"), fresh)
+        windows = rate_limit_windows(kept).withColumn("day", F.to_date("window_start"))
+        (windows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+
+    run_batches(read_stream(spark, base, "access_log", max_files_per_trigger), folder, write_batch)
+    return table
 
-    counts = violation_counts(read_stream(spark, base, "access_log", max_files_per_trigger))
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return updates_path
+
+def read_violations(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(VIOLATIONS).parquet(table).drop("day")
 
 
 def rate_limit_stream(spark: SparkSession, base: str) -> DataFrame:
     """Rate-limit violations detected continuously, with a ten-minute lateness bound."""
-    path = run_rate_limit_stream(spark, base)
-    return latest_violations(spark.read.parquet(path))
+    return read_violations(spark, run_rate_limit_stream(spark, base))
 
 
 def run_audit_stream(spark: SparkSession, base: str, folder: str | None = None,
-                     max_files_per_trigger: int | None = None, dedup_horizon: str = "1 hour") -> str:
-    """Append audit records of newly arrived rows to the audit table; return its path.
-
-    Copies of a request arrive with the same arrival time, so de-duplicating
-    within a watermark on ``logged_at`` keeps one record per request while
-    the state stays bounded. The file sink and checkpoint make each record
-    land exactly once across restarts.
-    """
+                     max_files_per_trigger: int | None = None) -> str:
+    """Append audit records of newly arrived rows to the audit table; return its path."""
     folder = folder or run_folder(spark, "audit-stream", base)
     table = f"{folder}/audit"
-    rows = read_stream(spark, base, "access_log", max_files_per_trigger)
-    rows = rows.withWatermark("logged_at", dedup_horizon).dropDuplicatesWithinWatermark(["request_id"])
-    query = (
-        audit_rows(rows).writeStream.format("parquet").outputMode("append")
-        .option("path", table)
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        append_new(audit_rows(batch), table, batch_id)
+
+    run_batches(read_stream(spark, base, "access_log", max_files_per_trigger), folder, write_batch)
     return table
 
 
 def audit_log_stream(spark: SparkSession, base: str) -> DataFrame:
     """Audit records produced continuously, exactly once per request."""
-    return spark.read.parquet(run_audit_stream(spark, base))
+    return spark.read.parquet(run_audit_stream(spark, base)).drop("batch_id", "day")

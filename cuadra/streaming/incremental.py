@@ -17,8 +17,9 @@ from cuadra.operators import merge, sides
 from cuadra.operators.jobs import with_period
 from cuadra.plans.analysis_job import snapshot_candidates, upsert_snapshots
 from cuadra.sources import grids as G
+from cuadra.session import materialize
 from cuadra.sources.tables import read_table
-from cuadra.streaming.sources import read_stream, run_folder
+from cuadra.streaming.sources import read_batches, read_stream, run_folder
 
 def _with_row_id(rows: DataFrame) -> DataFrame:
     """Ingested rows carry no row id; (file, sheet row) identifies each one."""
@@ -83,20 +84,14 @@ def _overwrite_jobs(df: DataFrame, path: str) -> None:
 
 def process_jobs(spark: SparkSession, grids: DataFrame, jobs: DataFrame, folder: str) -> None:
     """Validate, ingest, reconcile and record the jobs whose sheets are in ``grids``."""
-    report, actual, planned = reconcile_grids(grids)
+    report, actual, planned = map(materialize, reconcile_grids(grids))
     _overwrite_jobs(report, f"{folder}/sheet_status")
     _overwrite_jobs(actual, f"{folder}/actual_rows")
     _overwrite_jobs(planned, f"{folder}/planned_rows")
-    touched = grids.select("job_id").distinct()
-    actual = spark.read.parquet(f"{folder}/actual_rows").join(touched, "job_id", "left_semi")
-    planned = spark.read.parquet(f"{folder}/planned_rows").join(touched, "job_id", "left_semi")
-    merged = merge.merged_result(sides.side_actual(actual), sides.side_planned(planned))
+    merged = materialize(merge.merged_result(sides.side_actual(actual), sides.side_planned(planned)))
     _overwrite_jobs(merged, f"{folder}/merged")
-    merged = spark.read.parquet(f"{folder}/merged").join(touched, "job_id", "left_semi")
-    report = spark.read.parquet(f"{folder}/sheet_status").join(touched, "job_id", "left_semi")
-    outcomes = job_outcomes(report, merged, jobs)
-    _overwrite_jobs(outcomes, f"{folder}/outcomes")
-    done = spark.read.parquet(f"{folder}/outcomes").join(touched, "job_id", "left_semi")
+    done = materialize(job_outcomes(report, merged, jobs))
+    _overwrite_jobs(done, f"{folder}/outcomes")
     succeeded = done.filter(F.col("outcome") == "succeeded").select("job_id")
     reconciled_jobs = jobs.join(succeeded, "job_id", "left_semi").withColumn("status", F.lit("succeeded"))
     candidates = snapshot_candidates(reconciled_jobs, merged)
@@ -111,10 +106,9 @@ def run_incremental_stream(spark: SparkSession, base: str, folder: str | None =
     landing = f"{folder}/landing"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}")
-        touched = batch.select("job_id").distinct()
-        rows = (spark.read.parquet(landing).drop("batch_id").join(touched, "job_id", "left_semi")
-                .dropDuplicates(["line_id"]))
+        batch.write.mode("overwrite").partitionBy("job_id").parquet(f"{landing}/batch_id={batch_id}")
+        touched = [r.job_id for r in batch.select("job_id").distinct().collect()]  # a list of jobs prunes the landed files
+        rows = read_batches(batch, landing).where(F.col("job_id").isin(touched)).select(batch.columns).dropDuplicates(["line_id"])
         process_jobs(spark, rows, jobs, folder)
 
     query = (

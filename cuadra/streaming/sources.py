@@ -11,6 +11,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cuadra.session import ensure_checkpoint_dir
 from cuadra.sources.tables import table_path
@@ -34,6 +35,15 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger
     return reader.parquet(stream_path(path))
 
 
+def read_batches(like: DataFrame, table: str) -> DataFrame:
+    """The rows that batches have written below ``table``, in folders named batch_id=<n>, with that number.
+
+    ``like`` gives the columns, so a table without rows can be read too.
+    """
+    schema = T.StructType([*like.schema.fields, T.StructField("batch_id", T.LongType())])
+    return like.sparkSession.read.schema(schema).parquet(table)
+
+
 def run_folder(spark: SparkSession, job: str, base: str) -> str:
     """Stable folder for one job's checkpoints and outputs over one input folder.
 

@@ -21,7 +21,7 @@ def test_rate_limit_stream_equals_batch_on_time_rows(spark, sf001, tmp_path):
     path = access_streams.run_rate_limit_stream(spark, sf001, folder)
     again = access_streams.run_rate_limit_stream(spark, sf001, folder)  # restart: nothing new
     assert again == path
-    got = access_streams.latest_violations(spark.read.parquet(path))
+    got = access_streams.read_violations(spark, path)
     log = access_plan.access_log(spark, sf001)
     want = access.rate_limit_windows(access_streams.on_time(log))
     cols = ["class", "client_ip", "window_start", "n", "limit"]
@@ -75,3 +75,59 @@ def test_reconcile_job_fails_listing_missing_columns(spark, sf0001, tmp_path):
         assert exc.missing == ["cod_unid"] and "row_id" in exc.found
     else:
         raise AssertionError("missing column not reported")
+
+
+def _in_files(df, folder, parts):
+    """The table's rows in file order as several files, which arrive one by one."""
+    for i, rows in enumerate(parts):
+        rows.coalesce(1).write.parquet(str(folder / f"part-{i}"))
+    target = folder / "table.parquet"
+    target.mkdir()
+    for i in range(len(parts)):
+        (written,) = (folder / f"part-{i}").glob("part-*.parquet")
+        (target / f"{i}.parquet").write_bytes(written.read_bytes())
+        os.utime(target / f"{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    return target
+
+
+def test_log_streams_over_several_files_lose_and_repeat_nothing(spark, sf0001, tmp_path):
+    log = spark.read.parquet(os.path.join(sf0001, "access_log.parquet"))
+    late_first = [F.col("request_id") % 5 == i for i in (3, 0, 4, 1, 2)]  # every file spans the whole time
+    base = tmp_path / "base"
+    base.mkdir()
+    _in_files(log, base, [log.where(c) for c in late_first] + [log.where(late_first[0])]).rename(base / "access_log.parquet")
+    audit = access_streams.run_audit_stream(spark, str(base), str(tmp_path / "audit"), 1)
+    limits = access_streams.run_rate_limit_stream(spark, str(base), str(tmp_path / "limits"), 1)
+    assert _rows(spark.read.parquet(audit), ["request_id", "action"]) == _rows(access.audit_records(log), ["request_id", "action"])
+    cols = ["class", "client_ip", "window_start", "n"]
+    assert _rows(access_streams.read_violations(spark, limits), cols) == _rows(access.rate_limit_windows(access_streams.on_time(log)), cols)
+
+
+def test_sheets_of_one_side_may_arrive_first(spark, sf0001, tmp_path):
+    grids = spark.read.parquet(os.path.join(sf0001, "upload_grids.parquet"))
+    base = tmp_path / "base"
+    base.mkdir()
+    _in_files(grids, base, [grids.where("side = 'planned'"), grids.where("side = 'actual'")]).rename(base / "upload_grids.parquet")
+    os.symlink(os.path.join(sf0001, "analysis_jobs.parquet"), base / "analysis_jobs.parquet")
+    folder = incremental.run_incremental_stream(spark, str(base), str(tmp_path / "run"), 1)
+    got = spark.read.parquet(os.path.join(folder, "outcomes")).withColumn("job_id", F.col("job_id").cast("bigint"))
+    cols = incremental.OUTCOME_COLUMNS
+    assert _rows(got, cols) == _rows(incremental.batch_outcomes(spark, sf0001), cols)
+
+
+def test_rerun_replaces_a_jobs_snapshot(spark, tmp_path):
+    schema = "tenant_id bigint, period date, job_id bigint, job_created_at timestamp, total_servicios bigint"
+    row = lambda n: spark.sql("select 1L, date'2024-05-01', 7L, timestamp'2024-05-02', 0L").toDF(*[c.split()[0] for c in schema.split(", ")]).withColumn("total_servicios", F.lit(n).cast("bigint"))
+    for n in (10, 40, 20):
+        out = aj.upsert_snapshots(spark, row(n), str(tmp_path / "t"))
+        assert [r.total_servicios for r in out.collect()] == [n]
+
+
+def test_report_of_a_rerun_has_no_old_sheets(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "job_id bigint, x string")
+    manifest = lambda r: sorted((m.job_id, m.sheet, m.rows) for m in r.collect())
+    first = aj.write_report({"all": rows, "second": rows.where("job_id = 2")}, str(tmp_path / "r"))
+    assert manifest(first) == [(1, "all", 2), (2, "all", 1), (2, "second", 1)]
+    again = aj.write_report({"all": rows.where("job_id = 1"), "second": rows.limit(0)}, str(tmp_path / "r"))
+    assert manifest(again) == [(1, "all", 2)]
+    assert sorted(r.x for r in spark.read.parquet(again.first().path).collect()) == ["a", "b"]
