@@ -78,7 +78,8 @@ def test_rebalancing_moves_few_slots():
     after = shards.rebalance(before, weight, 9)
     assert sum(before[s] != after[s] for s in before) < shards.SLOTS / 8
     smaller = shards.rebalance(before, weight, 7)
-    assert set(smaller.values()) == set(range(7)) and all(smaller[s] == x or x == 7 for s, x in before.items() if x == 7) is not None
+    assert set(smaller.values()) == set(range(7))
+    assert sum(before[s] != smaller[s] for s in before) < shards.SLOTS / 4
 
 
 def test_archives_return_every_page(spark, tmp_path, monkeypatch):
