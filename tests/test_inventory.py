@@ -71,3 +71,9 @@ def test_client_placeholder(spark):
     assert got == ["A", "G", "SIN CLIENTE", "SIN CLIENTE"]
     assert [r[0] for r in df.select(client_or_group("c", "g")).collect()] == ["A", "G", None, ""]
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_wide_sheets_keep_every_cell(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text("title\n" + ",".join(map(str, range(300))) + "\n")
+    cells = [r.cells for r in raw.read_csv_grid(spark, str(tmp_path / "wide.csv"), "actual").orderBy("row_no").collect()]
+    assert cells == [["title"], [str(i) for i in range(300)]]
