@@ -176,6 +176,34 @@ def page_totals(clients: DataFrame, page=1, per_page=20) -> DataFrame:
     )
 
 
+ENTITY_SORT_COLUMNS = ("pa", "sv", "diferencia", "nombre")
+
+
+def units_page(units: DataFrame, sort: str | None = "pa", direction: str | None = "desc", page=1, per_page=20) -> DataFrame:
+    """One page of each job's unit table with each unit's rates and the page's totals."""
+    p, n = clamp_page(page, per_page)
+    c = F.col(sort if sort in ENTITY_SORT_COLUMNS else "pa")
+    null = F.lit(None).cast("double")
+    order = Window.partitionBy("job_id").orderBy(
+        c.asc_nulls_first() if direction == "asc" else c.desc_nulls_first(), F.col("unidad_str").asc_nulls_first())
+    rows = units.select(
+        "job_id", "unidad_str", "nombre", "pa", F.round("sv", 2).alias("sv"), F.round("diferencia", 2).alias("diferencia"),
+        ratio_pct(F.col("pa"), F.col("sv"), null).alias("cobertura"), diff_pct(F.col("pa"), F.col("sv"), null).alias("diferencial_pct"))
+    shown = rows.withColumn("pos", F.row_number().over(order)).filter(F.col("pos") <= p * n).filter(F.col("pos") > (p - 1) * n)
+    # At most one page of rows per job is left here.
+    whole = Window.partitionBy("job_id")
+    shown = shown.withColumns({
+        "page_pa": F.sum("pa").over(whole), "page_sv": F.round(F.sum("sv").over(whole), 2),
+        "page_diferencia": F.round(F.sum("diferencia").over(whole), 2)})
+    planned = F.col("page_sv") > 0
+    return shown.join(_job_totals(units), "job_id").select(
+        "job_id", F.col("pos").cast("bigint"), "unidad_str", "nombre", "pa", "sv", "diferencia", "cobertura", "diferencial_pct",
+        "total", F.ceil(F.col("total") / F.lit(n)).cast("bigint").alias("total_pages"), "page_pa", "page_sv", "page_diferencia",
+        F.when(planned, F.round(F.col("page_pa") / F.col("page_sv") * 100, 2)).alias("page_cobertura"),
+        F.when(planned, F.round(F.col("page_diferencia") / F.col("page_sv") * 100, 2)).alias("page_diferencial_pct"),
+    )
+
+
 def check_pattern(q: str) -> str:
     """Lower-case a search pattern and reject malformed regular expressions early."""
     pattern = (q or "").lower()

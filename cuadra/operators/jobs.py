@@ -137,3 +137,16 @@ def chosen_jobs(jobs: DataFrame) -> DataFrame:
         F.max_by("job_id", F.struct("created_at", "job_id")).alias("job_id")
     )
     return g.select("tenant_id", "period", "job_id")
+
+
+def served_jobs(jobs: DataFrame, tenant: int | None = None, month: str | None = None, job_id: int | None = None) -> DataFrame:
+    """The succeeded jobs whose results a dashboard shows: one job, each tenant's for a month, or each tenant's newest.
+
+    With a tenant only its own jobs count. ``month`` is a first-of-month date.
+    """
+    if job_id is not None:
+        served = jobs.filter((F.col("status") == SUCCEEDED) & (F.col("job_id") == job_id))
+    else:
+        newest = latest_job(jobs)
+        served = newest.filter(F.col("period_month").isNull() if month is None else F.col("period_month") == F.lit(month).cast("date"))
+    return (served if tenant is None else served.filter(F.col("tenant_id") == tenant)).select("job_id")

@@ -46,15 +46,18 @@ def _fill_measures(df: DataFrame) -> DataFrame:
 
 
 def merged_result(actual_side: DataFrame, planned_side: DataFrame) -> DataFrame:
-    """Full outer join of the sides on (job_id, text key) with measures and status."""
+    """Full outer join of the sides on (job_id, text key) with measures and status.
+
+    Attributes that a side was built without are left out.
+    """
     a = actual_side.withColumn("clave", join_key("cliente_final", "cod_unid", "servicio_limpio"))
     p = (
         planned_side.withColumnsRenamed(
             {"cliente_final": "cliente_final_right", "servicio_limpio": "servicio_limpio_right"}
         ).withColumn("clave", join_key("cliente_final_right", "unidad_str", "servicio_limpio_right"))
     )
-    joined = a.join(p, ["job_id", "clave"], "full")
-    return _fill_measures(joined).select(*MERGED_COLUMNS)
+    joined = _fill_measures(a.join(p, ["job_id", "clave"], "full"))
+    return joined.select(*[c for c in MERGED_COLUMNS if c in joined.columns])
 
 
 def coalesce_keys(merged: DataFrame) -> DataFrame:

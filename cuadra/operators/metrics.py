@@ -50,3 +50,36 @@ def metrics_document(merged: DataFrame) -> DataFrame:
     empty = {c: F.coalesce(F.col(c), F.array()) for c in
              ["by_zone", "by_macrozone", "top_clients", "top_units", "top_services", "by_group"]}
     return doc.withColumns(empty)
+
+
+def _ranked(df: DataFrame, name: str, order: list, fields: list[str]) -> DataFrame:
+    """Collect a per-job reduced frame into an array in ``order``, amounts rounded to cents."""
+    row = F.struct(*[F.round(f, 2).alias(f) if f in ("sv", "diferencia") else F.col(f) for f in fields])
+    entries = F.array_sort(F.collect_list(F.struct(F.struct(*order).alias("place"), row.alias("row"))))
+    return df.groupBy("job_id").agg(F.transform(entries, lambda e: e["row"]).alias(name))
+
+
+def filtered_document(merged: DataFrame, filters: dashboard.Filters) -> DataFrame:
+    """The dashboard's figures, chart lists and remaining filter values per job, under dimension filters.
+
+    Jobs without a passing row keep their row, with zeros and empty lists.
+    """
+    kept = dashboard.filter_rows(merged, filters)
+    rank, sums = [F.col("rank")], ["pa", "sv", "count"]
+    entity = ["nombre", "pa", "sv", "diferencia"]
+    lists = {
+        "by_estado": (rollups.by_status(kept), [-F.col("count"), F.col("estado")], ["estado", *sums]),
+        "by_zona": (rollups.by_zone(kept), rank, ["zona_display", *sums]),
+        "by_macrozona": (rollups.by_macrozone(kept), [-F.col("pa"), F.col("macrozona_sv")], ["macrozona_sv", *sums]),
+        "by_cliente_top10": (rollups.top_entities(kept, "clients"), rank, ["cliente_final", *entity, "servicios"]),
+        "by_unidad_top10": (rollups.top_entities(kept, "units"), rank, ["unidad_str", *entity, "servicios"]),
+        "by_servicio_top10": (rollups.top_entities(kept, "services", count_name="registros"), rank,
+                              ["servicio_limpio", *entity, "registros"]),
+        "by_grupo": (rollups.by_group(kept), rank, ["nombre_grupo_sv", *sums]),
+    }
+    doc = dashboard.filtered_kpis(merged, filters)
+    for name, (rows, order, fields) in lists.items():
+        doc = doc.join(_ranked(rows, name, order, fields), "job_id", "left").withColumn(name, F.coalesce(name, F.array()))
+    available = dashboard.facets_independent(merged, filters).groupBy("job_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("facet", "values"))).alias("filtros_disponibles"))
+    return doc.join(available, "job_id", "left")

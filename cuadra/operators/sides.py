@@ -125,31 +125,22 @@ def _first_row(order, attributes, ok) -> Column:
     return F.min(F.when(ok, F.struct(*[F.col(c) for c in order], *attrs))).alias("_first")
 
 
-def aggregate_actual(rows: DataFrame, ok: Column | None = None, order=("row_no", "row_id")) -> DataFrame:
-    """One row per (job_id, client, unit, service): head-count and first-row attributes.
-
-    Only rows where ``ok`` holds count; keys without such rows are dropped.
-    """
-    ok = F.lit(True) if ok is None else ok
-    agg = rows.groupBy("job_id", *ACTUAL_KEYS).agg(
-        F.count_if(ok).alias("personal_real"), _first_row(order, ACTUAL_ATTRIBUTES, ok)
-    )
-    return agg.filter(F.col("personal_real") > 0).select(
-        "job_id", *ACTUAL_KEYS, "personal_real", *[F.col(f"_first.{out}").alias(out) for out, _ in ACTUAL_ATTRIBUTES]
-    )
-
-
-def side_actual(staff: DataFrame) -> DataFrame:
-    """Assigned staff aggregated to head-count per cleaned key.
+def side_actual(staff: DataFrame, attributes=ACTUAL_ATTRIBUTES) -> DataFrame:
+    """Assigned staff aggregated to head-count per cleaned key, with the ``attributes`` of its first row.
 
     Whole-row repeats count once: ``distinct`` over the cleaned projection
     (which includes ``row_id``) is a hash aggregate, and it reuses the
-    row_id partitioning of a spread scan.
+    row_id partitioning of a spread scan. It carries every attribute asked
+    for, so callers that need figures only should ask for none.
     """
-    needed = ["job_id", "row_id", "row_no", *ACTUAL_KEYS, *[src for _, src in ACTUAL_ATTRIBUTES], "status_ok",
-              "key_ok"]
+    needed = ["job_id", "row_id", "row_no", *ACTUAL_KEYS, *[src for _, src in attributes], "status_ok", "key_ok"]
     rows = clean_actual_rows(staff).select(*dict.fromkeys(needed)).distinct()
-    return aggregate_actual(rows, F.col("status_ok") & F.col("key_ok"))
+    ok = F.col("status_ok") & F.col("key_ok")
+    first = [_first_row(("row_no", "row_id"), attributes, ok)] if attributes else []
+    agg = rows.groupBy("job_id", *ACTUAL_KEYS).agg(F.count_if(ok).alias("personal_real"), *first)
+    return agg.filter(F.col("personal_real") > 0).select(
+        "job_id", *ACTUAL_KEYS, "personal_real", *[F.col(f"_first.{out}").alias(out) for out, _ in attributes]
+    )
 
 
 # --------------------------------------------------------------- planned side
@@ -164,17 +155,11 @@ def jobs_with_status(planned: DataFrame) -> DataFrame:
     return planned.filter(F.col("estado").isNotNull()).groupBy("job_id").agg(F.lit(True).alias("_has_status"))
 
 
-def clean_planned_rows(planned: DataFrame) -> DataFrame:
-    """Clean planned lines and flag the approval and key rules.
-
-    Lines of a job whose status column is empty throughout count as approved
-    (the sheet has no status column).
-    """
-    has_status = jobs_with_status(planned)
+def clean_planned_text(planned: DataFrame) -> DataFrame:
+    """Clean planned lines, derive the key and flag the lines that carry the approval status."""
     approved = strip_ws(F.upper(F.col("estado"))) == APPROVED_STATUS
-    rows = planned.join(has_status, "job_id", "left")
     present = [c for c in PLANNED_TEXT_COLUMNS if c in planned.columns and c not in PLANNED_RAW_COLUMNS]
-    rows = rows.withColumn("approved", F.coalesce(approved, F.lit(False)) | F.col("_has_status").isNull())
+    rows = planned.withColumn("approved", F.coalesce(approved, F.lit(False)))
     rows = rows.withColumns({c: clean_text(c) for c in present})
     rows = rows.withColumns(
         {
@@ -185,30 +170,41 @@ def clean_planned_rows(planned: DataFrame) -> DataFrame:
     )
     return rows.withColumn(
         "key_ok", is_valid_key("cliente_final") & is_valid_key("unidad_str") & is_valid_key("servicio_limpio")
-    ).drop("_has_status")
+    )
 
 
-def aggregate_planned(rows: DataFrame, ok: Column | None = None, order=("row_no", "row_id")) -> DataFrame:
-    """One row per (job_id, client, unit, service): summed head-count and first-row attributes."""
-    ok = F.lit(True) if ok is None else ok
-    agg = rows.groupBy("job_id", *PLANNED_KEYS).agg(
-        F.count_if(ok).alias("_n"),
-        F.round(F.coalesce(F.sum(F.when(ok, F.coalesce(F.col("required_qty"), F.lit(0.0)))), F.lit(0.0)), 2)
-        .alias("personal_estimado"),
-        _first_row(order, PLANNED_ATTRIBUTES, ok),
-    )
-    return agg.filter(F.col("_n") > 0).select(
-        "job_id", *PLANNED_KEYS, "personal_estimado",
-        *[F.col(f"_first.{out}").alias(out) for out, _ in PLANNED_ATTRIBUTES],
-    )
+def clean_planned_rows(planned: DataFrame) -> DataFrame:
+    """Clean planned lines and flag the approval and key rules.
+
+    Lines of a job whose status column is empty throughout count as approved
+    (the sheet has no status column).
+    """
+    rows = clean_planned_text(planned).join(jobs_with_status(planned), "job_id", "left")
+    return rows.withColumn("approved", F.col("approved") | F.col("_has_status").isNull()).drop("_has_status")
 
 
 def side_planned(planned: DataFrame) -> DataFrame:
-    """Approved planned lines aggregated to head-count per cleaned key."""
-    needed = ["job_id", "row_id", "row_no", "required_qty", *PLANNED_KEYS, *[src for _, src in PLANNED_ATTRIBUTES],
-              "approved", "key_ok"]
-    rows = clean_planned_rows(planned).select(*dict.fromkeys(needed))
-    return aggregate_planned(rows, F.col("approved") & F.col("key_ok"))
+    """Approved planned lines aggregated to head-count per cleaned key.
+
+    Each key is summed twice, over its approved lines and over all of them;
+    whether a job's sheet has statuses then decides between the two. So the
+    lookup of the job meets one row per key and never the lines themselves.
+    """
+    def figures(ok: Column, of: str) -> list[Column]:
+        quantity = F.sum(F.when(ok, F.coalesce(F.col("required_qty"), F.lit(0.0))))
+        return [F.count_if(ok).alias(f"{of}_n"), F.round(F.coalesce(quantity, F.lit(0.0)), 2).alias(f"{of}_qty"),
+                _first_row(("row_no", "row_id"), PLANNED_ATTRIBUTES, ok).alias(f"{of}_first")]
+
+    keys = clean_planned_text(planned).groupBy("job_id", *PLANNED_KEYS).agg(
+        *figures(F.col("key_ok") & F.col("approved"), "approved"), *figures(F.col("key_ok"), "all"))
+
+    def chosen(figure: str) -> Column:
+        return F.when(F.col("_has_status"), F.col(f"approved_{figure}")).otherwise(F.col(f"all_{figure}"))
+
+    rows = keys.where("all_n > 0").join(jobs_with_status(planned), "job_id", "left").where(chosen("n") > 0)
+    rows = rows.select("job_id", *PLANNED_KEYS, chosen("qty").alias("personal_estimado"), chosen("first").alias("_first"))
+    return rows.select(
+        "job_id", *PLANNED_KEYS, "personal_estimado", *[F.col(f"_first.{out}").alias(out) for out, _ in PLANNED_ATTRIBUTES])
 
 
 # ------------------------------------------------------------ row accounting

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cuadra.operators import investigate as inv
 from cuadra.operators import jobs as J
-from cuadra.operators import merge, rollups, sides
+from cuadra.operators import history, merge, rollups, sides
 from cuadra.plans.periods import chosen_merged_input
 from cuadra.plans.reconciliation import merged_result, most_frequent_client
 from cuadra.sources.tables import by_copy_key, read_table
@@ -91,7 +91,8 @@ def write_merged(spark: SparkSession, base: str, root: str) -> tuple[DataFrame,
     )
     tagged = merged.join(run.select("job_id", "tenant_id", "period"), "job_id")
     folder = f"{root}/merged/{uuid.uuid4()}"
-    tagged.write.partitionBy("tenant_id", "period", "job_id").parquet(folder)
+    # One job's rows go to few files, however many tasks the join had; large jobs are still split.
+    tagged.hint("rebalance", "tenant_id", "period", "job_id").write.partitionBy("tenant_id", "period", "job_id").parquet(folder)
     return spark.read.schema(tagged.schema).parquet(folder), folder
 
 
@@ -239,6 +240,36 @@ def snapshot_upsert(spark: SparkSession, base: str) -> DataFrame:
     return out.select(F.col("tenant_id").cast("bigint"), F.col("period").cast("date"), "job_id", *rollups.KPI_NAMES)
 
 
+def snapshot_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every job that was ever a month's snapshot, with its figures and its successor, kept as a table."""
+    jobs = read_table(spark, base, "analysis_jobs")
+    past = history.snapshot_succession(jobs)
+    ids = past.select("job_id")
+    staff = read_table(spark, base, "assigned_staff").join(ids, "job_id", "left_semi")
+    planned = read_table(spark, base, "planned_services").join(ids, "job_id", "left_semi")
+    merged = merge.merged_result(sides.side_actual(by_copy_key(staff, "assigned_staff")), sides.side_planned(planned))
+    figures = snapshot_candidates(jobs, merged).select("job_id", *rollups.KPI_NAMES)
+    rows = past.join(figures, "job_id").select(*past.columns, *rollups.KPI_NAMES)
+    table = f"{run_folder(spark, 'snapshot-history', base)}/history"
+    _overwrite_partitions(rows, table, SNAPSHOT_KEY)
+    return spark.read.schema(rows.schema).parquet(table).select(rows.columns)
+
+
+def stored_results(spark: SparkSession, base: str, tenant: int | None = None, month: str | None = None,
+                   job_id: int | None = None, stored: DataFrame | None = None) -> DataFrame:
+    """Stored merged rows of the jobs that a dashboard shows (see ``jobs.served_jobs``).
+
+    ``stored`` holds rows that ``write_merged`` wrote; without it, all jobs are
+    reconciled and stored first. Only folders of the tenant and job are read.
+    """
+    if stored is None:
+        stored, _ = write_merged(spark, base, run_folder(spark, "stored-results", base))
+    for name, value in (("tenant_id", tenant), ("job_id", job_id)):
+        stored = stored if value is None else stored.where(F.col(name) == value)
+    served = J.served_jobs(read_table(spark, base, "analysis_jobs"), tenant, month, job_id)
+    return stored.join(served, "job_id", "left_semi").select("tenant_id", "period", *merge.MERGED_COLUMNS)
+
+
 # ------------------------------------------------------------ the analysis job
 
 def reconcile_job(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cuadra.sources import files as F_
 from cuadra.sources import grids as G
 from cuadra.sources.tables import read_table
+from cuadra.streaming.sources import run_folder
 
 
 def upload_grids(spark: SparkSession, base: str) -> DataFrame:
@@ -60,3 +61,10 @@ def file_manifest_audit(spark: SparkSession, base: str) -> DataFrame:
 def text_file_sanity(spark: SparkSession, base: str) -> DataFrame:
     """Table-shape and script-marker check of uploaded comma-separated files."""
     return F_.text_file_sanity(uploaded_files(spark, base))
+
+
+def upload_intake(spark: SparkSession, base: str) -> DataFrame:
+    """Admits uploaded files; rejected ones are also written to a quarantine table with their reason."""
+    files = F_.intake(uploaded_files(spark, base), read_table(spark, base, "analysis_jobs"), read_table(spark, base, "tenants"))
+    files.where("not valid").write.mode("overwrite").parquet(f"{run_folder(spark, 'quarantine', base)}/files")
+    return files

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.operators import jobs as J
-from cuadra.operators import merge, periods, sides
-from cuadra.plans.reconciliation import actual_rows, merged_result
+from cuadra.operators import history, merge, periods, sides
+from cuadra.plans.reconciliation import actual_rows, merged_figures
 from cuadra.sources.tables import by_copy_key, read_table
 
 
@@ -46,7 +46,7 @@ def job_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def chosen_merged_input(spark: SparkSession, base: str) -> DataFrame:
-    """Merged rows of the jobs chosen for monthly snapshots only.
+    """Merged rows of the jobs chosen for monthly snapshots only, without the actual side's names.
 
     The input rows are cut to those jobs with a semi join before cleaning and
     aggregation, so months not shown cost nothing downstream.
@@ -55,7 +55,7 @@ def chosen_merged_input(spark: SparkSession, base: str) -> DataFrame:
     staff = periods.restrict_to_chosen(jobs, read_table(spark, base, "assigned_staff"))
     planned = periods.restrict_to_chosen(jobs, read_table(spark, base, "planned_services"))
     staff = by_copy_key(staff, "assigned_staff")
-    return merge.merged_result(sides.side_actual(staff), sides.side_planned(planned))
+    return merge.merged_result(sides.side_actual(staff, attributes=()), sides.side_planned(planned))
 
 
 def snapshot_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -97,13 +97,19 @@ def approx_distinct_clients(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_diff(spark: SparkSession, base: str) -> DataFrame:
-    return periods.run_diff(analysis_jobs(spark, base), merged_result(spark, base))
+    return periods.run_diff(analysis_jobs(spark, base), merged_figures(spark, base))
 
 
 def run_equivalence(spark: SparkSession, base: str) -> DataFrame:
-    return periods.run_equivalence(analysis_jobs(spark, base), merged_result(spark, base))
+    return periods.run_equivalence(analysis_jobs(spark, base), merged_figures(spark, base))
 
 
 def period_metrics_fallback(spark: SparkSession, base: str, stored: DataFrame | None = None) -> DataFrame:
     """Metrics per tenant and month from a stored snapshot table, else recomputed, else none."""
     return periods.period_metrics_fallback(analysis_jobs(spark, base), chosen_merged_input(spark, base), stored)
+
+
+def persistent_shortages(spark: SparkSession, base: str) -> DataFrame:
+    """Client sites short of planned staff for two or more months in a row."""
+    coalesced = merge.coalesce_keys(chosen_merged_input(spark, base))
+    return history.persistent_shortages(analysis_jobs(spark, base), coalesced)

@@ -37,9 +37,15 @@ def merged_result(spark: SparkSession, base: str) -> DataFrame:
     return merge.merged_result(side_actual(spark, base), side_planned(spark, base))
 
 
+def merged_figures(spark: SparkSession, base: str) -> DataFrame:
+    """The merged result without the actual side's names, for queries that need only keys and figures."""
+    actual = sides.side_actual(actual_rows(spark, base), attributes=())
+    return merge.merged_result(actual, side_planned(spark, base))
+
+
 def merged_result_coalesced(spark: SparkSession, base: str) -> DataFrame:
     """Reconciliation with key columns filled from whichever side has them."""
-    return merge.coalesce_keys(merged_result(spark, base))
+    return merge.coalesce_keys(merged_figures(spark, base))
 
 
 def merged_result_safe_key(spark: SparkSession, base: str) -> DataFrame:
@@ -92,27 +98,27 @@ def source_entity_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def kpis(spark: SparkSession, base: str) -> DataFrame:
-    return rollups.kpis(merged_result(spark, base))
+    return rollups.kpis(merged_figures(spark, base))
 
 
 def by_status(spark: SparkSession, base: str) -> DataFrame:
-    return rollups.by_status(merged_result(spark, base))
+    return rollups.by_status(merged_figures(spark, base))
 
 
 def status_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return rollups.status_distribution(merged_result(spark, base))
+    return rollups.status_distribution(merged_figures(spark, base))
 
 
 def by_zone(spark: SparkSession, base: str) -> DataFrame:
-    return rollups.by_zone(merged_result(spark, base))
+    return rollups.by_zone(merged_figures(spark, base))
 
 
 def by_macrozone(spark: SparkSession, base: str) -> DataFrame:
-    return rollups.by_macrozone(merged_result(spark, base))
+    return rollups.by_macrozone(merged_figures(spark, base))
 
 
 def by_group(spark: SparkSession, base: str) -> DataFrame:
-    return rollups.by_group(merged_result(spark, base))
+    return rollups.by_group(merged_figures(spark, base))
 
 
 def top_clients(spark: SparkSession, base: str) -> DataFrame:
@@ -148,7 +154,7 @@ def client_group_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_counts(spark: SparkSession, base: str) -> DataFrame:
-    return rollups.distinct_counts(merged_result(spark, base))
+    return rollups.distinct_counts(merged_figures(spark, base))
 
 
 def metrics_document(spark: SparkSession, base: str) -> DataFrame:

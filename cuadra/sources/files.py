@@ -54,23 +54,48 @@ def _signature_ok(ext: Column, head_hex: Column) -> Column:
     return cond
 
 
-def manifest_audit(files: DataFrame) -> DataFrame:
-    """Per file: valid and the first failed check (name, extension, size, signature, content)."""
+def rejection() -> Column:
+    """The first check that a file fails (name, extension, size, signature, content), or null."""
     name = F.col("original_name")
     ext = extension("original_name")
     head_hex = F.upper(F.hex(F.col("head")))
     head_text = F.lower(F.decode(F.col("head"), "ISO-8859-1"))
-    reason = (
+    return (
         F.when(name.rlike(UNSAFE_NAME_PATTERN) | (F.length(name) > MAX_NAME_CHARS), F.lit("name"))
         .when(~ext.isin(*ALLOWED_EXTENSIONS), F.lit("extension"))
         .when(~((F.col("size_bytes") > 0) & (F.col("size_bytes") <= MAX_UPLOAD_BYTES)), F.lit("size"))
         .when(~_signature_ok(ext, head_hex), F.lit("signature"))
         .when(_contains_any(head_text, CONTENT_MARKERS), F.lit("content"))
     )
-    return files.select("file_id", "job_id", reason.alias("reason")).select(
+
+
+def manifest_audit(files: DataFrame) -> DataFrame:
+    """Per file: valid and the first failed check."""
+    return files.select("file_id", "job_id", rejection().alias("reason")).select(
         "file_id", "job_id", F.col("reason").isNull().alias("valid"), "reason")
 
 
+def intake(files: DataFrame, jobs: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Admission of uploads: the audit's verdict, a content hash, and name and folder to store a file under.
+
+    Stored names begin with the file's id in hexadecimal (12 digits, for ids
+    below 2^48), so they never meet and stay the same when a run is repeated.
+    Rejected files get neither name nor folder; files without a job no folder.
+    """
+    name = F.col("original_name")
+    stem = F.regexp_replace(F.regexp_extract(name, r"(?s)^(.*)\.", 1), "[^A-Za-z0-9_-]", "_")
+    number = F.lpad(F.lower(F.hex("file_id")), 12, "0")
+    stored = F.concat(number, F.lit("_"), F.substring(stem, 1, 50), extension())
+    checked = files.select("file_id", "job_id", rejection().alias("reason"), F.sha2("head", 256).alias("sha256"), stored.alias("stored"))
+    slugs = jobs.join(tenants, "tenant_id").select("job_id", "slug")
+    folder = F.concat(F.lit("tenants/"), F.coalesce("slug", F.lit("default")), F.lit("/jobs/"), F.col("job_id").cast("string"),
+                      F.lit("/inputs/"))
+    valid = F.col("reason").isNull()
+    return checked.join(slugs, "job_id", "left").select(
+        "file_id", "job_id", valid.alias("valid"), "reason", "sha256", F.when(valid, F.col("stored")).alias("safe_name"),
+        F.when(valid, folder).alias("folder"))
+
+
 def text_sample(head: str | Column = "head") -> Column:
     """Head bytes as text: UTF-8 when valid, else Latin-1."""
     h = F.col(head) if isinstance(head, str) else head
