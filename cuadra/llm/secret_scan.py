@@ -139,24 +139,36 @@ def secret_spans(text: Column) -> Column:
     return scanned(text)
 
 
+def without(text: str | None, spans: list[dict] | None, mark: str) -> str | None:
+    """The text with ``mark`` in place of the spans, which are sorted by start."""
+    if not text or not spans:
+        return text
+    parts, at = [], 0
+    for s in spans:
+        if s["start"] >= at:
+            parts += [text[at:s["start"]], mark]
+        at = max(at, s["end"])
+    return "".join([*parts, text[at:]])
+
+
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with each secret replaced by ``mark``; overlapping spans get one mark."""
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array, found: pa.Array) -> pa.Array:
-        def without(t: str | None, spans: list[dict] | None) -> str | None:
-            if not t or not spans:
-                return t
-            parts, at = [], 0
-            for s in spans:
-                if s["start"] >= at:
-                    parts += [t[at:s["start"]], mark]
-                at = max(at, s["end"])
-            return "".join([*parts, t[at:]])
-
-        return pa.array(map(without, texts.to_pylist(), found.to_pylist()), pa.string())
+        return pa.array((without(t, s, mark) for t, s in zip(texts.to_pylist(), found.to_pylist())), pa.string())
 
     return redacted(text, spans)
 
 
+def mask_secrets(text: Column, mark: str = "[SECRET]") -> Column:
+    """Finds and replaces a text's secrets in one pass; null stays null."""
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array) -> pa.Array:
+        return pa.array((without(t, scan(t), mark) if t else t for t in texts.to_pylist()), pa.string())
+
+    return masked(text)
+
+
 ship_by_value(__name__)

@@ -132,7 +132,7 @@ def judged(text: Column) -> Column:
     def voted(texts: pa.Array) -> pa.Array:
         return pa.array((votes(t, measures(t)) for t in texts.to_pylist()), pa.string())
 
-    return voted(text)
+    return voted.asNondeterministic()(text)  # so that a filter on the votes does not count them a second time
 
 
 def quality(docs: DataFrame, sample_rows: int = 20_000, out: str = "junk_chance") -> DataFrame:
@@ -154,7 +154,7 @@ def quality(docs: DataFrame, sample_rows: int = 20_000, out: str = "junk_chance"
 
     share = min(1.0, sample_rows / max(1, total))
     some = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    sample = some.select(featured(F.col("text")).alias("f")).select("f.*").where("votes != ''").collect()
+    sample = some.select(featured.asNondeterministic()(F.col("text")).alias("f")).select("f.*").where("votes != ''").collect()
     x = np.frombuffer(b"".join(r.x for r in sample), np.float16).reshape(-1, FEATURES).astype(np.float32)
     weights = spark.sparkContext.broadcast(fit_scorer(x, np.array([chances.get(r.votes, 0.0) for r in sample], np.float32)) if sample else np.zeros(FEATURES + 1, np.float32))
 
