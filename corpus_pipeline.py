@@ -48,12 +48,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replaces every secret by a mark; n_chars follows the new text."""
-    spans = free_name(docs, "secrets")
-    found = docs.withColumn(spans, secret_scan.secret_spans(F.col("text")))
-    found = found.withColumn("text", F.when(F.size(spans) > 0, secret_scan.redact(F.col("text"), F.col(spans))).otherwise(F.col("text")))
+    clean = free_name(docs, "masked")
+    found = docs.withColumn(clean, secret_scan.mask_secrets(F.col("text")))
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
-    return found.select(docs.columns)
+        found = found.withColumn("n_chars", F.when(F.col(clean) != F.col("text"), F.length(clean).cast("bigint")).otherwise(F.col("n_chars")))
+    return found.withColumn("text", F.col(clean)).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
