@@ -13,6 +13,7 @@ which the labellers disagree or abstain.
 from __future__ import annotations
 
 import operator
+import statistics
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,12 +31,13 @@ MEASURES = {
     "repeats": (0.05, 0.20),  # share of words that equal the word before
     "bars": (0.01, 0.15),  # share of words that are a table bar
     "loud": (0.02, 0.20),  # exclamation pairs a word
-    "sameness": (0.75, 0.92),  # share of the first 200 words that occurred before
+    "sameness": (0.75, 0.92),  # share of words that occurred before within a stretch; the median stretch counts
 }
 # Two labellers call a document fine: one if every measure is usual, one if it
 # has few symbols and few repeated words.
 LABELLERS = (*MEASURES, "usual", "plain")
 PLAIN = 0.08
+STRETCH = 200  # words; longer texts repeat more of their words, so sameness is taken over stretches of one length
 FEW_WORDS = 12  # a document of fewer words gets no votes and teaches nothing
 FEW_CHARS = 60  # added to the size of which features are shares, so that a short text shows little of them
 
@@ -47,6 +49,17 @@ HIGH = bytes(range(128, 256))
 KINDS = bytes(1 if c in UPPER else 2 if c in LOWER else 3 if c in DIGIT else 4 if c >= 128 else 5 if c in SPACES else 6 + c % 26 for c in range(256))
 
 
+def sameness(words: list[str]) -> float:
+    """Share of repeated words in the median stretch of the whole text; the last stretch ends with the text.
+
+    The median is what most of the text is like: neither a repetitive opening
+    nor an ordinary one hides the rest.
+    """
+    starts = [*range(0, len(words) - STRETCH, STRETCH), max(0, len(words) - STRETCH)]
+    stretches = (words[i: i + STRETCH] for i in starts)
+    return statistics.median(1 - len(set(s)) / len(s) for s in stretches)
+
+
 def measures(text: str | None) -> list[float]:
     """The labellers' measures, in the order of MEASURES; zeros without words."""
     raw, words = (text or "").encode(), (text or "").split()
@@ -59,7 +72,7 @@ def measures(text: str | None) -> list[float]:
     symbols = len(raw.translate(None, UPPER + LOWER + DIGIT + SPACES + HIGH))
     return [
         symbols / (ascii_chars + FEW_CHARS), upper / (letters + FEW_CHARS), sum(map(operator.eq, words, words[1:])) / n,
-        words.count("|") / n, raw.count(b"!!") / n, 1 - len(set(words[:200])) / len(words[:200]),
+        words.count("|") / n, raw.count(b"!!") / n, sameness(words),
     ]
 
 
