@@ -122,17 +122,21 @@ def fit_labellers(patterns: dict[str, int], rounds: int = 200) -> dict[str, floa
     return dict(zip(patterns, chance[:, 0].tolist()))
 
 
-def fit_scorer(x: np.ndarray, y: np.ndarray, rounds: int = 400, decay: float = 1e-4) -> np.ndarray:
-    """Logistic regression on soft labels by accelerated gradient steps; the last weight is the constant."""
+def fit_scorer(x: np.ndarray, y: np.ndarray, counts: np.ndarray, rounds: int = 400, decay: float = 1e-4) -> np.ndarray:
+    """Logistic regression on soft labels by accelerated gradient steps; the last weight is the constant.
+
+    A row stands for as many equal ones as ``counts`` says.
+    """
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    part = (counts / counts.sum()).astype(np.float32)
     widest = np.ones(x.shape[1], np.float32)
     for _ in range(20):  # the direction along which the loss bends most bounds the step
-        widest = x.T @ (x @ widest) / len(x)
+        widest = x.T @ (part * (x @ widest))
         bend = np.linalg.norm(widest)
         widest /= bend
     w = ahead = np.zeros(x.shape[1], np.float32)
     for i in range(rounds):
-        slope = x.T @ (1 / (1 + np.exp(-(x @ ahead))) - y) / len(x) + decay * ahead
+        slope = x.T @ (part * (1 / (1 + np.exp(-(x @ ahead))) - y)) + decay * ahead
         before, w = w, ahead - slope / (0.26 * bend + decay)
         ahead = w + i / (i + 3) * (w - before)
     return w
@@ -148,11 +152,24 @@ def judged(text: Column) -> Column:
     return voted.asNondeterministic()(text)  # so that a filter on the votes does not count them a second time
 
 
+def sampled_texts(docs: DataFrame, share: float) -> DataFrame:
+    """About ``share`` as many texts as there are rows: text, and how many sampled rows it stands for.
+
+    A text's chance to be chosen, by its hash, grows with its copies up to
+    certainty. It comes back once, with a count that gives every text its
+    share of the rows.
+    """
+    copies = docs.groupBy(F.xxhash64("text").alias("text_hash")).agg((F.count("*") * F.lit(share)).alias("expected"))
+    chosen = copies.where(F.pmod("text_hash", F.lit(1_000_003)) < F.col("expected") * 1_000_003)
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(F.broadcast(chosen), "text_hash")
+    return texts.select("text", F.greatest("expected", F.lit(1.0)).alias("stands_for")).distinct()
+
+
 def quality(docs: DataFrame, sample_rows: int = 20_000, out: str = "junk_chance") -> DataFrame:
     """Adds each document's chance of being junk, from 0 to 1.
 
     The labellers' rates come from the votes on all documents; the scorer is
-    fitted on about ``sample_rows`` of them, chosen by a hash of their text.
+    fitted on at most about ``sample_rows`` different texts, weighted by their copies.
     A document without words (null or empty text) gives no evidence and has
     the chance 0.
     """
@@ -166,10 +183,11 @@ def quality(docs: DataFrame, sample_rows: int = 20_000, out: str = "junk_chance"
         return pa.array(({"votes": votes(t, m), "x": features(t, m).astype(np.float16).tobytes()} for t, m in rows), pa.struct({"votes": pa.string(), "x": pa.binary()}))
 
     share = min(1.0, sample_rows / max(1, total))
-    some = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    sample = some.select(featured.asNondeterministic()(F.col("text")).alias("f")).select("f.*").where("votes != ''").collect()
+    some = sampled_texts(docs, share).select("stands_for", featured.asNondeterministic()(F.col("text")).alias("f"))
+    sample = some.select("stands_for", "f.*").where("votes != ''").collect()
     x = np.frombuffer(b"".join(r.x for r in sample), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    weights = spark.sparkContext.broadcast(fit_scorer(x, np.array([chances.get(r.votes, 0.0) for r in sample], np.float32)) if sample else np.zeros(FEATURES + 1, np.float32))
+    y, counts = (np.array(v, np.float32) for v in ([chances.get(r.votes, 0.0) for r in sample], [r.stands_for for r in sample]))
+    weights = spark.sparkContext.broadcast(fit_scorer(x, y, counts) if sample else np.zeros(FEATURES + 1, np.float32))
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
