@@ -90,29 +90,45 @@ def entropy_runs(string: str, least: float, window: int = WINDOW) -> Iterator[tu
         yield run
 
 
+def joined(string: str, start: int, end: int, inner: list[tuple[int, int, str]]) -> tuple[int, int]:
+    """The span from ``start`` to ``end`` together with the ``inner`` spans that it overlaps.
+
+    Beyond the inner spans it stops at an equals sign that other characters
+    follow: that ends a name or a key's padding.
+    """
+    first, last = min(s for s, _, _ in inner), max(e for _, e, _ in inner)
+    start = min(first, max(start, string.rfind("=", 0, first) + 1))
+    padding = re.compile(r"=+(?!=|$)").search(string, last)
+    return start, max(last, min(end, padding.end() if padding else end))
+
+
 def random_strings(text: str) -> list[tuple[int, int, str]]:
     """Spans of high entropy within candidate strings, by character class.
 
-    The narrowest class that holds a part of a candidate judges it: a run of
-    hexadecimal digits is not judged again as letters and digits. A span needs
-    letters and digits together.
+    The narrowest class that holds all of a span names it: a run of hexadecimal
+    digits is not reported again as letters and digits. A wider class's span
+    that reaches beyond narrower ones replaces them, so that a key with slashes
+    is one span. A span needs letters and digits together.
     """
     found = []
     for m in re.finditer(CANDIDATE, text):
         string = m[0]
         if not re.search(r"[0-9]", string) or any(re.fullmatch(a, string) for a in ALLOWED):
             continue
-        taken: list[tuple[int, int]] = []
+        spans: list[tuple[int, int, str]] = []
         for name, (chars, least) in CLASSES.items():
             for part in re.finditer(chars, string):
                 if part.end() - part.start() < WINDOW:
                     continue
                 for start, end in entropy_runs(part[0], least):
                     start, end = part.start() + start, part.start() + end
-                    if any(start < e and s < end for s, e in taken) or not re.search(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]", string[start:end]):
+                    inner = [x for x in spans if start < x[1] and x[0] < end]
+                    if inner:
+                        start, end = joined(string, start, end, inner)
+                    if (start, end) in [x[:2] for x in inner] or not re.search(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]", string[start:end]):
                         continue
-                    taken.append((start, end))
-                    found.append((m.start() + start, m.start() + end, f"entropy_{name}"))
+                    spans = [x for x in spans if x not in inner] + [(start, end, f"entropy_{name}")]
+        found += [(m.start() + start, m.start() + end, kind) for start, end, kind in spans]
     return found
 
 
