@@ -42,15 +42,18 @@ CLASSES = {
     "base64": (r"[A-Za-z0-9+/_=-]+", 3.7),
 }
 
-# Random-looking strings that are no secrets: UUIDs, placeholders, alphabets
-# and digit rows, paths and identifiers of plain words, data checksums.
+# Random-looking strings that are no secrets: UUIDs, paths and identifiers of
+# plain words, data checksums.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"(?i).*(example|sample|placeholder|changeme|dummy|your[_-]).*",
-    r"(?i).*(abcdefgh|0123456789|123456789).*",
     r"[+/_=-]*([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4})([+/_=-]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[+/_=-]*",
     r"(?i)sha(1|256|384|512)[-_=].*",
 )
+# Placeholders, alphabets and digit rows speak for the part between separators
+# that holds them. A part that is only a word or number ends the strings beside it.
+PART = r"[A-Za-z0-9]+[_-]?"
+PLACEHOLDER = r"(?i)example|sample|placeholder|changeme|dummy|your[_-]|abcdefgh|123456789"
+PLAIN_PART = r"([A-Za-z]?[a-z]+|[A-Z]+)?[0-9]*[_-]?"
 
 
 def known_formats(text: str) -> list[tuple[int, int, str]]:
@@ -90,6 +93,18 @@ def entropy_runs(string: str, least: float, window: int = WINDOW) -> Iterator[tu
         yield run
 
 
+def without_placeholders(string: str) -> tuple[str, list[tuple[int, int]]]:
+    """The string with blanks for placeholders that are plain words, and where the other parts with a placeholder are."""
+    mixed = []
+    for part in re.finditer(PART, string):
+        if re.search(PLACEHOLDER, part[0]):
+            if re.fullmatch(PLAIN_PART, part[0]):
+                string = string[:part.start()] + " " * len(part[0]) + string[part.end():]
+            else:
+                mixed.append(part.span())
+    return string, mixed
+
+
 def joined(string: str, start: int, end: int, inner: list[tuple[int, int, str]]) -> tuple[int, int]:
     """The span from ``start`` to ``end`` together with the ``inner`` spans that it overlaps.
 
@@ -115,6 +130,7 @@ def random_strings(text: str) -> list[tuple[int, int, str]]:
         string = m[0]
         if not re.search(r"[0-9]", string) or any(re.fullmatch(a, string) for a in ALLOWED):
             continue
+        string, harmless = without_placeholders(string)
         spans: list[tuple[int, int, str]] = []
         for name, (chars, least) in CLASSES.items():
             for part in re.finditer(chars, string):
@@ -122,6 +138,8 @@ def random_strings(text: str) -> list[tuple[int, int, str]]:
                     continue
                 for start, end in entropy_runs(part[0], least):
                     start, end = part.start() + start, part.start() + end
+                    if any(start < e and s < end for s, e in harmless):
+                        continue
                     inner = [x for x in spans if start < x[1] and x[0] < end]
                     if inner:
                         start, end = joined(string, start, end, inner)
