@@ -31,12 +31,19 @@ def drop_junk(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keeps the document of the smallest id in each class of alike documents.
 
-    Of rows that share an id one stays; rows without an id all stay.
+    Different texts under one id are different documents. A document without
+    an id is kept if no document with one is alike; rows without id and text
+    all stay.
     """
-    classes = jaccard_forest.similar_documents(docs.select("doc_id", "text"))
-    first = classes.where("doc_id = class_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+    key = free_name(docs, "document_key")
+    nameless = docs.where("doc_id is null and text is not null").dropDuplicates(["text"])
+    keyed = docs.where("doc_id is not null").union(nameless).withColumn(key, F.xxhash64("doc_id", "text"))
+    classes = jaccard_forest.similar_documents(keyed.select(F.col(key).alias("doc_id"), "text"))
+    classes = classes.select(F.col("doc_id").alias(key), "class_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", key)
+    first = keyed.select("doc_id", key).join(classes, key).groupBy("class_id").agg(F.min(order).alias("first")).select(F.col("first")[key].alias(key))
+    kept = keyed.join(first, key, "left_semi").dropDuplicates([key])
+    return kept.select(docs.columns).union(docs.where("doc_id is null and text is null"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cuadra.llm import jaccard_forest, multi_index, shards, warc
 from cuadra.llm.components import components
 from cuadra.llm.text import words
@@ -55,6 +56,14 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch):
         assert found[i].class_id == (i if t is None else top(first[t]))
 
 
+def test_near_duplicates_are_dropped_by_text_not_by_id(spark):
+    text = lambda start: " ".join(f"w{i}" for i in range(start, start + 60))
+    rows = [(1, text(0)), (1, text(100)), (1, text(100)), (2, text(0) + " end"), (3, None), (4, None), (None, text(200)), (None, text(200)), (None, text(0)), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, text(0)), (1, text(100)), (3, None), (4, None), (None, text(200)), (None, None)], key=str)
+
+
 def test_trie_depth_shortens_to_the_recall():
     depth = jaccard_forest.trie_depth(0.8, 0.995)
     assert 1 - (1 - 0.8**depth) ** jaccard_forest.TREES >= 0.995 > 1 - (1 - 0.8 ** (depth + 1)) ** jaccard_forest.TREES
