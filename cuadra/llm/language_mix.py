@@ -34,10 +34,14 @@ LETTERS = letters_only()
 
 
 def grams(text: str | None) -> np.ndarray:
-    """The bucket of each n-gram of a text, in order; runs of blanks count as one."""
-    raw = np.frombuffer(b" " + b" ".join((text or "").lower().encode().translate(LETTERS).split()) + b" ", np.uint8).astype(np.uint32)
-    if len(raw) < GRAM:
+    """The bucket of each n-gram of a text, in order; runs of blanks count as one.
+
+    A text of a single letter is filled up with blanks to one n-gram.
+    """
+    letters = b" ".join((text or "").lower().encode().translate(LETTERS).split())
+    if not letters:
         return np.zeros(0, np.int64)
+    raw = np.frombuffer((b" " + letters + b" ").ljust(GRAM), np.uint8).astype(np.uint32)
     n = len(raw) - GRAM + 1
     code = raw[:n].copy()
     for i in range(1, GRAM):
