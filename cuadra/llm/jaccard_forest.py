@@ -1,10 +1,10 @@
 """Similarity join of texts on the Jaccard index of their word n-grams.
 
-Texts that are alike get like MinHash signatures. A forest holds every
-signature in several tries, each over its own hashes; texts that share a path
-of some depth in any trie are candidates. The depth starts at the tries' full
-height and shortens until a pair at the similarity threshold is found with the
-target recall. Candidates are then compared exactly on all their n-grams.
+Texts that are alike get like MinHash signatures. A signature has a path in each
+of several trees, over the tree's own hashes; texts that share a whole path in any
+tree are candidates. All paths have one length: the longest at which a pair at the
+similarity threshold is found with the target recall. Candidates are then compared
+exactly on all their n-grams.
 
 Equal texts are one node from the start, and candidates are compared in blocks
 within tasks, so that no row is made for each pair: a large group of copies
