@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import bpe, decontaminate, jaccard_forest, language_mix, license_scan, multi_index, secret_scan, shards, warc, weak_quality
+from cuadra.llm import bpe, decontaminate, jaccard_forest, language_mix, license_scan, multi_index, secret_scan, shards, toxicity, warc, weak_quality
 from cuadra.session import ensure_checkpoint_dir
 from cuadra.sources.tables import table_path
 
@@ -81,6 +81,15 @@ def languages(spark: SparkSession, base: str) -> DataFrame:
     return docs.select("doc_id", "held_out", F.coalesce(first["lang"], F.lit("und")).alias("lang_pred"), F.coalesce(first["share"], F.lit(0.0)).alias("score"), "languages")
 
 
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document; learns from the labels of four fifths of them, by a checksum of their id."""
+    docs = read(spark, base, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.toxicity_model(docs.where(~held_out).join(read(spark, base, "labels").select("doc_id", "toxic"), "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Class of alike documents and number of links for every document."""
     return jaccard_forest.similar_documents(read(spark, base, "documents").select("doc_id", "text"))
