@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import bpe, decontaminate, jaccard_forest, language_mix, license_scan, multi_index, secret_scan, shards, toxicity, warc, weak_quality
+from cuadra.llm import bpe, collocations, decontaminate, jaccard_forest, language_mix, license_scan, multi_index, secret_scan, shards, toxicity, warc, weak_quality
 from cuadra.session import ensure_checkpoint_dir
 from cuadra.sources.tables import table_path
 
@@ -90,6 +90,11 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 best collocations of each language."""
+    return collocations.collocations(read(spark, base, "documents"))
+
+
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Class of alike documents and number of links for every document."""
     return jaccard_forest.similar_documents(read(spark, base, "documents").select("doc_id", "text"))
