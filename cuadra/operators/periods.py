@@ -223,14 +223,16 @@ def run_equivalence(jobs: DataFrame, merged: DataFrame, tolerance: float = 0.01)
     )
 
 
-def period_metrics_fallback(jobs: DataFrame, merged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def period_metrics_fallback(jobs: DataFrame, merged: DataFrame, stored: DataFrame | None = None, missing: DataFrame | None = None) -> DataFrame:
     """Metrics per (tenant, month): stored snapshot, else recomputed from the chosen job, else none.
 
+    ``merged`` need only hold the chosen jobs of months without a snapshot; ``missing`` are these months' jobs.
+
     Every (tenant, month) with any job gets a row; ``source`` says where its
     figures came from ('snapshot', 'recomputed' or 'none', metrics null).
     """
     months = with_period(jobs).groupBy("tenant_id", "period").agg(F.count(F.lit(1)).alias("n_jobs"))
-    fresh = snapshot_rows(jobs, merged)
+    fresh = snapshot_rows(jobs if missing is None else missing, merged)
     cols = ["job_id", *KPI_NAMES]
     if stored is not None:
         st = stored.select("tenant_id", "period", *[F.col(c).alias(f"s__{c}") for c in cols],

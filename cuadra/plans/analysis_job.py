@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from cuadra.operators import investigate as inv
 from cuadra.operators import jobs as J
 from cuadra.operators import history, merge, rollups, sides
+from cuadra.plans import run_store
 from cuadra.plans.periods import chosen_merged_input
 from cuadra.plans.reconciliation import merged_result, most_frequent_client
+from cuadra.session import materialize
 from cuadra.sources.tables import by_copy_key, read_table
 from cuadra.streaming.sources import run_folder
 
-RUNNABLE_STATUSES = ("succeeded", "running")
-
 # Columns each input table must carry for the job to run.
 REQUIRED_ACTUAL = ("row_id", "job_id", "row_no", "estado", "cod_cliente", "cod_unid", "cod_servicio", "cod_grupo",
                    "tipo_compania", "cliente", "unidad", "tipo_servicio", "grupo", "gerente_regional", "sector")
@@ -67,58 +67,13 @@ def job_root(spark: SparkSession, base: str) -> str:
     return run_folder(spark, "analysis-job", base)
 
 
-def runnable_jobs(jobs: DataFrame) -> DataFrame:
-    return J.with_period(jobs).filter(F.col("status").isin(*RUNNABLE_STATUSES)).select(
-        "job_id", "tenant_id", "period", "created_at")
-
-
-def write_merged(spark: SparkSession, base: str, root: str) -> tuple[DataFrame, str]:
-    """Reconcile every runnable job and write merged rows partitioned by tenant, period and job.
-
-    Each run writes a folder of its own below ``<root>/merged``, so rows of an
-    earlier run never mix with it. Returns the written rows and their folder.
-    """
-    jobs = read_table(spark, base, "analysis_jobs")
-    staff = read_table(spark, base, "assigned_staff")
-    planned = read_table(spark, base, "planned_services")
-    require_columns(staff, REQUIRED_ACTUAL, "assigned_staff")
-    require_columns(planned, REQUIRED_PLANNED, "planned_services")
-    run = runnable_jobs(jobs)
-    ids = run.select("job_id")
-    merged = merge.merged_result(
-        sides.side_actual(by_copy_key(staff.join(ids, "job_id", "left_semi"), "assigned_staff")),
-        sides.side_planned(planned.join(ids, "job_id", "left_semi")),
-    )
-    tagged = merged.join(run.select("job_id", "tenant_id", "period"), "job_id")
-    folder = f"{root}/merged/{uuid.uuid4()}"
-    # One job's rows go to few files, however many tasks the join had; large jobs are still split.
-    tagged.hint("rebalance", "tenant_id", "period", "job_id").write.partitionBy("tenant_id", "period", "job_id").parquet(folder)
-    return spark.read.schema(tagged.schema).parquet(folder), folder
-
-
-def job_summaries(run: DataFrame, merged: DataFrame) -> DataFrame:
-    """One row per runnable job; a job without merged rows gets zeros."""
-    sums = merged.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("n_keys"),
-        F.sum("personal_real").cast("bigint").alias("total_real"),
-        F.round(F.sum("personal_estimado"), 2).alias("total_estimado"),
-        F.count_if((F.col("personal_real") > 0) & (F.col("personal_estimado") > 0)).alias("coincidencias"),
-    )
-    out = run.join(sums, "job_id", "left")
-    return out.select(
-        "job_id", "tenant_id", "period",
-        F.coalesce("n_keys", F.lit(0)).cast("bigint").alias("n_keys"),
-        F.coalesce("total_real", F.lit(0)).cast("bigint").alias("total_real"),
-        F.coalesce("total_estimado", F.lit(0.0)).alias("total_estimado"),
-        F.coalesce("coincidencias", F.lit(0)).cast("bigint").alias("coincidencias"),
-    )
-
-
 # ----------------------------------------------------------------- reports
 
-def write_report(datasets: dict[str, DataFrame], root: str) -> DataFrame:
+def write_report(datasets: dict[str, DataFrame], root: str, some_jobs: bool = False) -> DataFrame:
     """Write each named dataset by job and return the manifest (job_id, sheet, rows, path).
 
+    With ``some_jobs`` the manifest keeps its entries for jobs that the datasets do not hold.
+
     Every run writes a folder of its own with one folder per job, which holds
     the job's sheets: ``<root>/<run>/job_id=<id>/sheet=<name>/``. A sheet
     without rows is not written. The manifest next to the runs is replaced
@@ -136,8 +91,9 @@ def write_report(datasets: dict[str, DataFrame], root: str) -> DataFrame:
         counts = written.groupBy("job_id", "sheet").agg(F.count(F.lit(1)).alias("rows"))
         manifest = counts if manifest is None else manifest.unionByName(counts)
     path = F.concat(F.lit(f"{folder}/job_id="), F.col("job_id").cast("string"), F.lit("/sheet="), "sheet")
-    manifest.select("job_id", "sheet", "rows", path.alias("path")).write.mode("overwrite").parquet(f"{root}/_manifest")
-    return spark.read.parquet(f"{root}/_manifest")
+    overwrite = "dynamic" if some_jobs else "static"
+    manifest.select("job_id", "sheet", "rows", path.alias("path")).write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("job_id").parquet(f"{root}/_manifest")
+    return spark.read.schema("sheet string, rows bigint, path string, job_id bigint").parquet(f"{root}/_manifest")
 
 
 def analysis_report_datasets(merged: DataFrame, client: str | None, unit: str | None) -> dict[str, DataFrame]:
@@ -255,60 +211,81 @@ def snapshot_history(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table).select(rows.columns)
 
 
+def store_root(spark: SparkSession, base: str) -> str:
+    """The store of reconciliations that all queries over one folder of tables share."""
+    return run_folder(spark, "runs", base)
+
+
+def refresh_store(spark: SparkSession, base: str, jobs: DataFrame | None = None, root: str | None = None) -> DataFrame:
+    """Brings the store up to date for all jobs, or for the given ones (see ``run_store.refresh``)."""
+    staff, planned = read_table(spark, base, "assigned_staff"), read_table(spark, base, "planned_services")
+    require_columns(staff, REQUIRED_ACTUAL, "assigned_staff")
+    require_columns(planned, REQUIRED_PLANNED, "planned_services")
+    jobs = read_table(spark, base, "analysis_jobs") if jobs is None else jobs
+    return run_store.refresh(jobs, staff, planned, root or store_root(spark, base))
+
+
 def stored_results(spark: SparkSession, base: str, tenant: int | None = None, month: str | None = None,
-                   job_id: int | None = None, stored: DataFrame | None = None) -> DataFrame:
+                   job_id: int | None = None, refresh: bool = True) -> DataFrame:
     """Stored merged rows of the jobs that a dashboard shows (see ``jobs.served_jobs``).
 
-    ``stored`` holds rows that ``write_merged`` wrote; without it, all jobs are
-    reconciled and stored first. Only folders of the tenant and job are read.
+    First the store is brought up to date for these jobs, which reconciles only
+    new and changed ones. Without ``refresh`` the stored rows are served as
+    they are, and no input is read.
     """
-    if stored is None:
-        stored, _ = write_merged(spark, base, run_folder(spark, "stored-results", base))
-    for name, value in (("tenant_id", tenant), ("job_id", job_id)):
-        stored = stored if value is None else stored.where(F.col(name) == value)
-    served = J.served_jobs(read_table(spark, base, "analysis_jobs"), tenant, month, job_id)
-    return stored.join(served, "job_id", "left_semi").select("tenant_id", "period", *merge.MERGED_COLUMNS)
+    jobs = read_table(spark, base, "analysis_jobs")
+    served = J.served_jobs(jobs, tenant, month, job_id)
+    if refresh:
+        refresh_store(spark, base, jobs.join(served, "job_id", "left_semi"))
+    return run_store.stored_merged(spark, store_root(spark, base), served)
 
 
 # ------------------------------------------------------------ the analysis job
 
-def reconcile_job(spark: SparkSession, base: str) -> DataFrame:
+STATUS = "run string, status string, error_message string, job_id bigint"
+
+
+def record_status(rows: DataFrame, root: str) -> None:
+    _overwrite_partitions(rows.select("run", "status", "error_message", "job_id"), f"{root}/status", ["job_id"])
+
+
+def reconcile_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Run the analysis job for every ingested job and report one summary row per job.
 
-    Steps: check inputs, write merged rows (partitioned by tenant, period
-    and job), write the report datasets, upsert the (tenant, period)
-    snapshots, record artifacts and final job status. Re-running with the
-    same inputs rewrites the same partitions with the same rows.
+    Steps: check inputs, bring the stored runs up to date, then publish each
+    run that was not published before: report datasets, the (tenant, period)
+    snapshot, artifacts and, last, the job's final status. Repeated for the
+    same inputs, it writes nothing. Any error is recorded as the jobs' status
+    with its text, and raised; the next call publishes these jobs again.
     """
-    root = job_root(spark, base)
+    root = root or job_root(spark, base)
     jobs = read_table(spark, base, "analysis_jobs")
-    run = runnable_jobs(jobs)
     try:
-        merged, folder = write_merged(spark, base, root)
-    except MissingColumnsError as exc:
-        failed = run.select("job_id", F.lit("failed").alias("status"), F.lit(str(exc)).alias("error_message"))
-        _overwrite_partitions(failed, f"{root}/status", ["job_id"])
+        done = materialize(refresh_store(spark, base, jobs, f"{root}/store"))
+        published = run_store.read_or_empty(spark, f"{root}/status", STATUS).where(F.col("status") == J.SUCCEEDED)
+        new = materialize(done.join(published, ["job_id", "run"], "left_anti"))
+        if not new.isEmpty():
+            publish_runs(spark, base, root, jobs, new)
+    except Exception as exc:
+        failed = run_store.runnable_jobs(jobs).select("job_id", F.lit(None).cast("string").alias("run"), F.lit("failed").alias("status"), F.lit(str(exc)).alias("error_message"))
+        record_status(failed, root)
         raise
-    summary = job_summaries(run, merged)
-    _overwrite_partitions(summary, f"{root}/summary", ["job_id"])
-    summary = spark.read.parquet(f"{root}/summary").withColumn("job_id", F.col("job_id").cast("bigint"))
+    return done.select("job_id", "tenant_id", "period", *run_store.SUMMARY)
 
+
+def publish_runs(spark: SparkSession, base: str, root: str, jobs: DataFrame, new: DataFrame) -> None:
+    """Report, snapshot, artifacts and status of the runs in ``new``; other jobs' outputs stay as they are."""
+    merged = run_store.stored_merged(spark, f"{root}/store", new).drop("tenant_id", "period")
     client, unit = most_frequent_client(spark, base)
-    job_merged = merged.drop("tenant_id", "period")
-    write_report(analysis_report_datasets(job_merged, client, unit), f"{root}/report")
-    finished = jobs.withColumn("status", F.when(F.col("status").isin(*RUNNABLE_STATUSES), J.SUCCEEDED).otherwise(F.col("status")))
-    upsert_snapshots(spark, snapshot_candidates(finished, job_merged), f"{root}/snapshots")
-
-    artifacts = summary.select(
-        "job_id", F.inline(F.array(
-            F.struct(F.lit("parquet").alias("kind"),
-                     F.concat(F.lit(f"{folder}/tenant_id="), F.col("tenant_id").cast("string"),
-                              F.lit("/period="), F.col("period").cast("string"), F.lit("/job_id="),
-                              F.col("job_id").cast("string")).alias("file_path")),
-            F.struct(F.lit("report").alias("kind"), F.lit(f"{root}/report").alias("file_path")),
-        )))
+    write_report(analysis_report_datasets(merged, client, unit), f"{root}/report", some_jobs=True)
+
+    candidates = new.join(jobs.select("job_id", F.col("created_at").alias("job_created_at")), "job_id")
+    upsert_snapshots(spark, candidates.select("tenant_id", "period", "job_id", "job_created_at", "figures.*"), f"{root}/snapshots")
+
+    folder = F.concat_ws("/", F.lit(f"{root}/store/merged"), F.concat(F.lit("run="), "run"), F.concat(F.lit("tenant_id="), "tenant_id"),
+                         F.concat(F.lit("period="), "period"), F.concat(F.lit("job_id="), "job_id"))
+    artifacts = new.select("job_id", F.inline(F.array(
+        F.struct(F.lit("parquet").alias("kind"), folder.alias("file_path")),
+        F.struct(F.lit("report").alias("kind"), F.lit(f"{root}/report").alias("file_path")))))
     _overwrite_partitions(artifacts, f"{root}/artifacts", ["job_id"])
-    status = summary.select("job_id", F.lit("succeeded").alias("status"), F.lit("").alias("error_message"))
-    _overwrite_partitions(status, f"{root}/status", ["job_id"])
-    return summary.select("job_id", F.col("tenant_id").cast("bigint"), F.col("period").cast("date"), "n_keys",
-                          "total_real", "total_estimado", "coincidencias")
+    record_status(new.select("job_id", "run", F.lit(J.SUCCEEDED).alias("status"), F.lit("").alias("error_message")), root)

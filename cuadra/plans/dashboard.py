@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.operators import dashboard as dash
-from cuadra.operators import merge, metrics, sides
+from cuadra.operators import metrics
+from cuadra.plans import run_store
+from cuadra.plans.analysis_job import refresh_store, store_root
 from cuadra.plans.reconciliation import entity_clients, entity_units, merged_result
 from cuadra.session import materialize
-from cuadra.sources.tables import by_copy_key, read_table
 
 # Example selection used when a caller gives none: a sector and a macro-zone.
 DEFAULT_FILTERS = dash.Filters({"sector": "MINERIA", "macrozona": "MACRO NORTE"})
@@ -75,17 +76,13 @@ def entity_units_page(spark: SparkSession, base: str, sort: str = "diferencia",
     return dash.units_page(entity_units(spark, base), sort, direction, page, per_page)
 
 
-def filtered_metrics(spark: SparkSession, base: str, filters: dash.Filters = DEFAULT_FILTERS,
-                     stored: DataFrame | None = None) -> DataFrame:
+def filtered_metrics(spark: SparkSession, base: str, filters: dash.Filters = DEFAULT_FILTERS) -> DataFrame:
     """The dashboard's whole metrics document per job under the dimension filters.
 
-    Without filters, documents in ``stored`` (earlier results of this query)
-    are served as they are, and only jobs that have none are reconciled.
+    Without filters, each job's stored document answers; the store reconciles
+    only jobs that are new or changed, and makes only missing documents.
     """
-    staff, planned = read_table(spark, base, "assigned_staff"), read_table(spark, base, "planned_services")
-    from_store = dash.use_snapshot(filters, stored is not None)
-    if from_store:
-        staff, planned = (side.join(stored.select("job_id"), "job_id", "left_anti") for side in (staff, planned))
-    merged = merge.merged_result(sides.side_actual(by_copy_key(staff, "assigned_staff")), sides.side_planned(planned))
-    fresh = metrics.filtered_document(materialize(merged), filters)
-    return stored.unionByName(fresh) if from_store else fresh
+    if dash.use_snapshot(filters, True):
+        refresh_store(spark, base)
+        return run_store.stored_documents(spark, store_root(spark, base))
+    return metrics.filtered_document(materialize(merged_result(spark, base)), filters)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.operators import jobs as J
 from cuadra.operators import history, merge, periods, sides
+from cuadra.plans import run_store
 from cuadra.plans.reconciliation import actual_rows, merged_figures
 from cuadra.sources.tables import by_copy_key, read_table
+from cuadra.streaming.sources import run_folder
 
 
 def analysis_jobs(spark: SparkSession, base: str) -> DataFrame:
@@ -105,8 +107,20 @@ def run_equivalence(spark: SparkSession, base: str) -> DataFrame:
 
 
 def period_metrics_fallback(spark: SparkSession, base: str, stored: DataFrame | None = None) -> DataFrame:
-    """Metrics per tenant and month from a stored snapshot table, else recomputed, else none."""
-    return periods.period_metrics_fallback(analysis_jobs(spark, base), chosen_merged_input(spark, base), stored)
+    """Metrics per tenant and month from stored snapshots, else recomputed, else none.
+
+    ``stored`` has tenant_id, period, job_id and the headline figures; by default the
+    figures of runs in the store serve, as they are. Only months without a snapshot are reconciled.
+    """
+    jobs = analysis_jobs(spark, base)
+    if stored is None:
+        runs = run_store.valid_runs(spark, run_folder(spark, "runs", base)).select("job_id", "figures.*")
+        stored = J.chosen_jobs(jobs).join(runs, "job_id")
+    missing = J.with_period(jobs).join(stored, ["tenant_id", "period"], "left_anti").select(jobs.columns)
+    ids = J.chosen_jobs(missing).select("job_id")
+    staff, planned = (read_table(spark, base, t).join(ids, "job_id", "left_semi") for t in ("assigned_staff", "planned_services"))
+    merged = merge.merged_result(sides.side_actual(by_copy_key(staff, "assigned_staff"), attributes=()), sides.side_planned(planned))
+    return periods.period_metrics_fallback(jobs, merged, stored, missing)
 
 
 def persistent_shortages(spark: SparkSession, base: str) -> DataFrame:
