@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cuadra.llm import bpe, collocations, decontaminate, jaccard_forest, language_mix, license_scan, multi_index, secret_scan, shards, toxicity, warc, weak_quality
 from cuadra.session import ensure_checkpoint_dir
 from cuadra.sources.tables import table_path
+from cuadra.streaming.sources import run_folder
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -123,5 +124,5 @@ def sharded_documents(spark: SparkSession, base: str) -> DataFrame:
     checksum = F.crc32(F.coalesce("text", F.lit("")))
     records = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("bigint").alias("size"), checksum.alias("text_crc32"))
     records = records.withColumn("virtual_slot", shards.virtual_slot("doc_id", "text_crc32"))
-    placed = shards.shard_records(records, f"{ensure_checkpoint_dir(spark)}/slot-map-{uuid.uuid4()}", order=["doc_id", "text_crc32"])
+    placed = shards.shard_records(records, run_folder(spark, "slot-map", base), order=["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -46,7 +47,7 @@ CLASSES = {
 # plain words, data checksums.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"[+/_=-]*([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4})([+/_=-]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[+/_=-]*",
+    r"[+/_=-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]{1,4}+)(?:[+/_=-]++|$))+",
     r"(?i)sha(1|256|384|512)[-_=].*",
 )
 # Placeholders, alphabets and digit rows speak for the part between separators
@@ -95,14 +96,15 @@ def entropy_runs(string: str, least: float, window: int = WINDOW) -> Iterator[tu
 
 def without_placeholders(string: str) -> tuple[str, list[tuple[int, int]]]:
     """The string with blanks for placeholders that are plain words, and where the other parts with a placeholder are."""
-    mixed = []
+    mixed, kept, at = [], [], 0
     for part in re.finditer(PART, string):
         if re.search(PLACEHOLDER, part[0]):
             if re.fullmatch(PLAIN_PART, part[0]):
-                string = string[:part.start()] + " " * len(part[0]) + string[part.end():]
+                kept += [string[at:part.start()], " " * len(part[0])]
+                at = part.end()
             else:
                 mixed.append(part.span())
-    return string, mixed
+    return "".join([*kept, string[at:]]), mixed
 
 
 def joined(string: str, start: int, end: int, inner: list[tuple[int, int, str]]) -> tuple[int, int]:
@@ -112,9 +114,47 @@ def joined(string: str, start: int, end: int, inner: list[tuple[int, int, str]])
     follow: that ends a name or a key's padding.
     """
     first, last = min(s for s, _, _ in inner), max(e for _, e, _ in inner)
-    start = min(first, max(start, string.rfind("=", 0, first) + 1))
-    padding = re.compile(r"=+(?!=|$)").search(string, last)
-    return start, max(last, min(end, padding.end() if padding else end))
+    start = min(first, max(start, string.rfind("=", start, first) + 1))
+    if last < end and (sign := string.find("=", last, end)) >= 0:
+        padding = re.compile("=+").match(string, sign).end()
+        end = min(end, padding) if padding < len(string) else end
+    return start, max(last, end)
+
+
+def has_both(string: str) -> bool:
+    """Whether there are letters and digits."""
+    return bool(re.search(r"[A-Za-z]", string) and re.search(r"[0-9]", string))
+
+
+def widened(string: str, spans: list[tuple[int, int, str]], harmless: list[tuple[int, int]], name: str) -> list[tuple[int, int, str]]:
+    """The spans of narrower classes together with those of the named class, in order.
+
+    Spans lie apart from each other, so a new one only meets the last ones before it and the next ones.
+    """
+    chars, least = CLASSES[name]
+    out, later, safe = [], deque(spans), deque(harmless)
+    for part in re.finditer(chars, string):
+        if part.end() - part.start() < WINDOW:
+            continue
+        for start, end in entropy_runs(part[0], least):
+            start, end = part.start() + start, part.start() + end
+            while safe and safe[0][1] <= start:
+                safe.popleft()
+            if safe and safe[0][0] < end:
+                continue
+            while later and later[0][0] < end:
+                out.append(later.popleft())
+            inner = []
+            while out and start < out[-1][1]:
+                inner.append(out.pop())
+            inner.reverse()
+            if inner:
+                start, end = joined(string, start, end, inner)
+            if (start, end) in [x[:2] for x in inner] or not has_both(string[start:end]):
+                out += inner
+            else:
+                out.append((start, end, f"entropy_{name}"))
+    return [*out, *later]
 
 
 def random_strings(text: str) -> list[tuple[int, int, str]]:
@@ -132,20 +172,8 @@ def random_strings(text: str) -> list[tuple[int, int, str]]:
             continue
         string, harmless = without_placeholders(string)
         spans: list[tuple[int, int, str]] = []
-        for name, (chars, least) in CLASSES.items():
-            for part in re.finditer(chars, string):
-                if part.end() - part.start() < WINDOW:
-                    continue
-                for start, end in entropy_runs(part[0], least):
-                    start, end = part.start() + start, part.start() + end
-                    if any(start < e and s < end for s, e in harmless):
-                        continue
-                    inner = [x for x in spans if start < x[1] and x[0] < end]
-                    if inner:
-                        start, end = joined(string, start, end, inner)
-                    if (start, end) in [x[:2] for x in inner] or not re.search(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]", string[start:end]):
-                        continue
-                    spans = [x for x in spans if x not in inner] + [(start, end, f"entropy_{name}")]
+        for name in CLASSES:
+            spans = widened(string, spans, harmless, name)
         found += [(m.start() + start, m.start() + end, kind) for start, end, kind in spans]
     return found
 

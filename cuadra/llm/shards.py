@@ -10,7 +10,8 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -83,32 +84,45 @@ def first_map(shards: int) -> dict[int, int]:
     return {slot: slot % shards for slot in range(SLOTS)}
 
 
-def store_map(records: DataFrame, path: str, version: int, shard_of: dict[int, int]) -> DataFrame:
-    """Adds a version of the map to the table at ``path`` and reads it back."""
-    spark = records.sparkSession
+def newest_map(spark: SparkSession, path: str) -> tuple[int, dict[int, int]]:
+    """Number and slots of the newest version of the map at ``path``; version 0 without slots before the first."""
+    try:
+        versions = spark.read.schema(MAP_SCHEMA).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, {}
+    version = versions.agg(F.max("version")).first()[0] or 0
+    return version, {r.virtual_slot: r.shard for r in versions.where(F.col("version") == version).collect()}
+
+
+def store_map(spark: SparkSession, path: str, version: int, shard_of: dict[int, int]) -> None:
+    """Adds a version of the map to the table at ``path``."""
     spark.createDataFrame([(version, *x) for x in sorted(shard_of.items())], MAP_SCHEMA).coalesce(1).write.mode("append").partitionBy("version").parquet(path)
-    return spark.read.parquet(path).where(F.col("version") == version).select("virtual_slot", "shard")
 
 
 def shard_records(records: DataFrame, path: str, shards: int = 24, order: list[str] | None = None) -> DataFrame:
     """Adds shard, and the record's place in it (``slot``, without gaps from 0).
 
-    ``records`` has virtual_slot and size. The map's first version spreads the
-    slots evenly; the second is rebalanced by their bytes. Both are stored at
-    ``path``. Places are counted within each virtual slot, after those of the
-    slots before it in the shard, so no task sorts a whole shard. Ties in
-    ``order`` are numbered in any order.
+    ``records`` has virtual_slot and size; columns named shard or slot are
+    replaced. The newest version of the map at ``path`` is edited until the
+    shards' bytes are nearly equal, and stored as one more version if that
+    changed it; the first starts from slots spread evenly. Places are counted
+    within each virtual slot, after those of the slots before it in the shard,
+    so no task sorts a whole shard. Ties in ``order`` are numbered in any order.
     """
     spark = records.sparkSession
+    records = records.drop("shard", "slot")
     held = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
-    shard_of = first_map(shards)
-    store_map(records, path, 1, shard_of)
-    shard_of = rebalance(shard_of, {r.virtual_slot: r.bytes for r in held}, shards)
-    mapped = store_map(records, path, 2, shard_of)
-
-    counts = spark.createDataFrame([(r.virtual_slot, r.n) for r in held], "virtual_slot int, n bigint")
-    before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = mapped.join(counts, "virtual_slot").select("virtual_slot", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*(order or ["size"])))
-    placed = records.withColumn("slot", place.cast("bigint") - 1)
-    return placed.join(F.broadcast(starts), "virtual_slot").withColumn("slot", F.col("slot") + F.col("first")).drop("first")
+    version, before = newest_map(spark, path)
+    shard_of = rebalance(before or first_map(shards), {r.virtual_slot: r.bytes for r in held}, shards)
+    if shard_of != before:
+        store_map(spark, path, version + 1, shard_of)
+
+    counts = {r.virtual_slot: r.n for r in held}
+    mapped = spark.createDataFrame([(slot, shard, counts[slot]) for slot, shard in shard_of.items() if slot in counts], "virtual_slot int, shard int, n bigint")
+    earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
+    starts = mapped.select("virtual_slot", F.struct("shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")).alias("slot"))
+    place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*(order or ["size"]))).cast("bigint") - 1
+    placed = records.withColumn("shard", place).join(F.broadcast(starts), "virtual_slot")
+    return placed.withColumns({"shard": F.col("slot.shard"), "slot": F.col("shard") + F.col("slot.first")})

@@ -77,10 +77,22 @@ def test_shards_are_even_and_numbered_without_gaps(spark, tmp_path):
     for s in range(7):
         places = sorted(r.slot for r in rows if r.shard == s)
         assert places == list(range(len(places)))
-    assert spark.read.parquet(str(tmp_path / "map")).select("version").distinct().count() == 2
     assert shards.shard_records(records.limit(0), str(tmp_path / "none"), 7, ["id"]).count() == 0
 
 
+def test_slot_map_is_edited_across_runs(spark, tmp_path):
+    path = str(tmp_path / "map")
+    records = lambda n: spark.range(n).select("id", F.lit(100).alias("size"), shards.virtual_slot("id").alias("virtual_slot"), F.lit("x").alias("first"), F.lit("y").alias("shard"))
+    place = lambda n, k: {r["id"]: r.shard for r in shards.shard_records(records(n), path, k, ["id"]).collect()}
+    first = place(5000, 8)
+    assert len(first) == 5000 and place(5000, 8) == first  # a repeated run adds no version
+    assert spark.read.parquet(path).select("version").distinct().count() == 1
+    grown = place(5500, 8)
+    assert len(grown) == 5500 and sum(grown[i] != s for i, s in first.items()) < 500
+    more = place(5500, 9)
+    assert set(more.values()) == set(range(9)) and sum(more[i] != s for i, s in grown.items()) < 5500 / 6
+
+
 def test_rebalancing_moves_few_slots():
     weight = {s: 100 + s % 5 for s in range(shards.SLOTS)}
     before = shards.rebalance(shards.first_map(8), weight, 8)
