@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.sources import files as F_
 from cuadra.sources import grids as G
+from cuadra.sources import sheet_store
 from cuadra.sources.tables import read_table
 from cuadra.streaming.sources import run_folder
 
@@ -29,24 +30,28 @@ def grid_validation_report(spark: SparkSession, base: str) -> DataFrame:
     return G.validation_report(upload_grids(spark, base))
 
 
-def _prepared(spark: SparkSession, base: str):
-    grids = upload_grids(spark, base)
-    headers = G.header_rows(grids)
-    names = G.column_names(grids, headers)
-    report = G.validation_report(grids, headers, names)
-    return grids, headers, names, report
+def ingest_uploads(spark: SparkSession, base: str) -> str:
+    """Takes in all uploaded sheets that are not in the tables yet; returns the tables' folder."""
+    folder = run_folder(spark, "sheets", base)
+    sheet_store.ingest_sheets(upload_grids(spark, base), folder)
+    return folder
 
 
 def ingest_actual_grid(spark: SparkSession, base: str) -> DataFrame:
-    """Typed assigned-staff rows from valid actual sheets."""
-    grids, _, names, report = _prepared(spark, base)
-    return G.ingest_actual(grids, report, names)
+    """The actual-staff table after the uploaded sheets were taken in."""
+    return sheet_store.ingested_rows(spark, ingest_uploads(spark, base), G.ACTUAL_SIDE)
 
 
 def ingest_planned_grid(spark: SparkSession, base: str) -> DataFrame:
-    """Typed planned-service rows from valid planned sheets."""
-    grids, headers, names, report = _prepared(spark, base)
-    return G.ingest_planned(grids, report, headers, names)
+    """The planned-service table after the uploaded sheets were taken in."""
+    return sheet_store.ingested_rows(spark, ingest_uploads(spark, base), G.PLANNED_SIDE)
+
+
+def grid_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Sheets of all upload attempts that failed validation, with the reason and the attempt that corrected them."""
+    folder = run_folder(spark, "attempts", base)
+    sheet_store.ingest_sheets(read_table(spark, base, "grid_attempts"), folder)
+    return sheet_store.quarantine(spark, folder)
 
 
 def uploaded_files(spark: SparkSession, base: str) -> DataFrame:

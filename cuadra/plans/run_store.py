@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +22,7 @@ from pyspark.sql import types as T
 from cuadra.operators import dashboard, merge, metrics, rollups, sides
 from cuadra.operators import jobs as J
 from cuadra.session import materialize
-from cuadra.sources.tables import by_copy_key
+from cuadra.sources.tables import by_copy_key, read_or_empty
 
 RUNNABLE_STATUSES = ("succeeded", "running")
 SUMMARY = {"n_keys": "bigint", "total_real": "bigint", "total_estimado": "double", "coincidencias": "bigint"}
@@ -32,16 +31,6 @@ RUNS = "refresh int, run string, job_id bigint, tenant_id bigint, period date, v
     f"{c} {t}" for c, t in SUMMARY.items()) + ", figures struct<" + ", ".join(f"{c}: {t}" for c, t in FIGURES.items()) + ">"
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The table at ``path``; without rows as long as nothing was written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def runnable_jobs(jobs: DataFrame) -> DataFrame:
     return J.with_period(jobs).filter(F.col("status").isin(*RUNNABLE_STATUSES)).select("job_id", "tenant_id", "period", "created_at")
 

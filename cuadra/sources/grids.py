@@ -149,7 +149,7 @@ def column_names(grids: DataFrame, headers: DataFrame | None = None) -> DataFram
                              .otherwise(F.concat(F.col("_base"), F.lit("_"), k.cast("string"))))
     cells = cells.withColumn("_norm", norm_header("unique_name"))
     # Canonical names for planned sheets: each alias-bearing name absent from
-    # the sheet takes the first column matching its first matching candidate.
+    # the sheet takes the last column matching its first matching candidate.
     alias_names = [n for n, _ in PLANNED_ALIASES]
     cands = _candidates(spark).filter(F.col("name").isin(*alias_names))
     planned = cells.filter(F.col("side") == PLANNED_SIDE)
@@ -157,8 +157,8 @@ def column_names(grids: DataFrame, headers: DataFrame | None = None) -> DataFram
     matches = planned.join(F.broadcast(cands), planned["_norm"] == cands["norm"]).select(
         "file_id", "name", "cand_order", "pos")
     matches = matches.join(present, ["file_id", "name"], "left_anti")
-    picked = matches.groupBy("file_id", "name").agg(F.min(F.struct("cand_order", "pos")).alias("_m")).select(
-        "file_id", F.col("_m.pos").alias("pos"), F.col("name").alias("_canon"))
+    picked = matches.groupBy("file_id", "name").agg(F.min(F.struct("cand_order", -F.col("pos"))).alias("_m")).select(
+        "file_id", (-F.col("_m.col2")).alias("pos"), F.col("name").alias("_canon"))
     picked = picked.groupBy("file_id", "pos").agg(F.min("_canon").alias("_canon"))
     out = cells.join(picked, ["file_id", "pos"], "left")
     canonical = F.when(F.col("side") == PLANNED_SIDE, F.coalesce(F.col("_canon"), F.col("unique_name"))).otherwise(
