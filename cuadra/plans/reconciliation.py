@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.operators import merge, metrics, rollups, sides
+from cuadra.operators import merge, metrics, rollups, sides, transfers
 from cuadra.session import materialize
 from cuadra.sources.tables import by_copy_key, read_table
 
@@ -53,6 +53,11 @@ def merged_result_safe_key(spark: SparkSession, base: str) -> DataFrame:
     return merge.merged_safe_key(side_actual(spark, base), side_planned(spark, base))
 
 
+def staff_transfers(spark: SparkSession, base: str) -> DataFrame:
+    """Surplus staff that could fill open posts of the same service, site by site."""
+    return transfers.staff_transfers(merged_result_safe_key(spark, base))
+
+
 def reconcile_standalone(spark: SparkSession, base: str) -> DataFrame:
     """Reconciliation as the stand-alone run does it: placeholder cells become null first."""
     staff = sides.replace_null_tokens(actual_rows(spark, base), sides.ACTUAL_TEXT_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators.access import audit_rows, classify, rate_limit_windows, unique_requests
+from cuadra.sources.tables import read_or_empty
 from cuadra.streaming.sources import read_batches, read_stream, run_folder
 
 LATENESS_BOUND_S = 10 * 60
@@ -26,9 +27,9 @@ def on_time(log: DataFrame, bound_s: int = LATENESS_BOUND_S) -> DataFrame:
 
 
 def on_days_of(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows of ``table`` from the first to the last day of ``rows``; other days' files are not read."""
-    first, last = rows.agg(F.min("day"), F.max("day")).first()
-    return table.where(F.col("day").between(first, last)) if first else table.where("false")
+    """Rows of ``table`` from the days that occur in ``rows``; other days' files are not read."""
+    days = [r.day for r in rows.select("day").distinct().collect()]
+    return table.where(F.col("day").isin(days)) if days else table.where("false")
 
 
 def append_new(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
@@ -66,9 +67,13 @@ def run_rate_limit_stream(spark: SparkSession, base: str, folder: str | None = N
     On-time requests are kept by day. After each batch the windows of its
     days are counted anew and replace those days in the table, so a window
     has one row with its count so far, whichever files its rows came in.
+
+    Beside it, ``completed`` takes each violating window once and never changes
+    it: as soon as rows have arrived that late that no on-time request of the
+    window can follow.
     """
     folder = folder or run_folder(spark, "rate-limit-stream", base)
-    table = f"{folder}/violations"
+    table, completed = f"{folder}/violations", f"{folder}/completed"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = classify(on_time(batch)).filter(F.col("class") != "static").select("request_id", "ts", "client_ip", "path")
@@ -77,6 +82,13 @@ def run_rate_limit_stream(spark: SparkSession, base: str, folder: str | None = N
         windows = rate_limit_windows(kept).withColumn("day", F.to_date("window_start"))
         (windows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
 
+        past = read_or_empty(spark, completed, f"{VIOLATIONS}, batch_id bigint").where(F.col("batch_id") != batch_id)
+        last = batch.agg(F.max("logged_at")).first()[0]
+        until = F.lit(last).cast("timestamp") - F.expr(f"interval {LATENESS_BOUND_S} seconds")
+        over = spark.read.schema(VIOLATIONS).parquet(table).where(F.col("window_end") <= until)
+        new = over.join(past.select("class", "client_ip", "window_start"), ["class", "client_ip", "window_start"], "left_anti")
+        new.select(*windows.columns).write.mode("overwrite").parquet(f"{completed}/batch_id={batch_id}")
+
     run_batches(read_stream(spark, base, "access_log", max_files_per_trigger), folder, write_batch)
     return table
 

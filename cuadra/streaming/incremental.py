@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from cuadra.operators import merge, sides
 from cuadra.operators.jobs import with_period
-from cuadra.plans.analysis_job import snapshot_candidates, upsert_snapshots
+from cuadra.plans.analysis_job import newest_per_period, snapshot_candidates
 from cuadra.sources import grids as G
 from cuadra.session import materialize
-from cuadra.sources.tables import read_table
+from cuadra.sources.tables import read_or_empty, read_table
 from cuadra.streaming.sources import read_batches, read_stream, run_folder
 
+
 def _with_row_id(rows: DataFrame) -> DataFrame:
     """Ingested rows carry no row id; (file, sheet row) identifies each one."""
     return rows.withColumn("row_id", F.xxhash64("file_id", "row_no"))
@@ -82,8 +83,13 @@ def _overwrite_jobs(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("job_id").parquet(path))
 
 
-def process_jobs(spark: SparkSession, grids: DataFrame, jobs: DataFrame, folder: str) -> None:
-    """Validate, ingest, reconcile and record the jobs whose sheets are in ``grids``."""
+def process_jobs(spark: SparkSession, grids: DataFrame, jobs: DataFrame, folder: str, batch_id: int = 0) -> None:
+    """Validate, ingest, reconcile and record the jobs whose sheets are in ``grids``.
+
+    Each batch writes the whole table of snapshots, one row for a tenant's
+    month, from the figures of jobs that succeed as of now: a job that fails
+    after all gives its month back to the job before it.
+    """
     report, actual, planned = map(materialize, reconcile_grids(grids))
     _overwrite_jobs(report, f"{folder}/sheet_status")
     _overwrite_jobs(actual, f"{folder}/actual_rows")
@@ -94,8 +100,23 @@ def process_jobs(spark: SparkSession, grids: DataFrame, jobs: DataFrame, folder:
     _overwrite_jobs(done, f"{folder}/outcomes")
     succeeded = done.filter(F.col("outcome") == "succeeded").select("job_id")
     reconciled_jobs = jobs.join(succeeded, "job_id", "left_semi").withColumn("status", F.lit("succeeded"))
-    candidates = snapshot_candidates(reconciled_jobs, merged)
-    upsert_snapshots(spark, candidates, f"{folder}/snapshots")
+    figures = snapshot_candidates(reconciled_jobs, merged)
+    _overwrite_jobs(figures, f"{folder}/figures")
+    outcomes = spark.read.schema(done.schema).parquet(f"{folder}/outcomes").where(F.col("outcome") == "succeeded")
+    current = read_or_empty(spark, f"{folder}/figures", figures.schema).join(outcomes.select("job_id"), "job_id", "left_semi")
+    newest_per_period(current).write.mode("overwrite").parquet(f"{folder}/snapshots/batch_id={batch_id}")
+
+
+def current_results(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Rows of the jobs that succeed as of now, from a table by job such as ``merged`` or ``actual_rows``."""
+    outcomes = spark.read.parquet(f"{folder}/outcomes").where(F.col("outcome") == "succeeded")
+    return spark.read.parquet(f"{folder}/{table}").join(outcomes.select("job_id"), "job_id", "left_semi")
+
+
+def current_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot of each tenant's month after the newest batch."""
+    batches = spark.read.parquet(f"{folder}/snapshots")
+    return batches.join(F.broadcast(batches.agg(F.max("batch_id").alias("batch_id"))), "batch_id", "left_semi").drop("batch_id")
 
 
 def run_incremental_stream(spark: SparkSession, base: str, folder: str | None = None,
@@ -109,7 +130,7 @@ def run_incremental_stream(spark: SparkSession, base: str, folder: str | None =
         batch.write.mode("overwrite").partitionBy("job_id").parquet(f"{landing}/batch_id={batch_id}")
         touched = [r.job_id for r in batch.select("job_id").distinct().collect()]  # a list of jobs prunes the landed files
         rows = read_batches(batch, landing).where(F.col("job_id").isin(touched)).select(batch.columns).dropDuplicates(["line_id"])
-        process_jobs(spark, rows, jobs, folder)
+        process_jobs(spark, rows, jobs, folder, batch_id)
 
     query = (
         read_stream(spark, base, "upload_grids", max_files_per_trigger).writeStream

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from cuadra.operators import access
 from cuadra.plans import access as access_plan
 from cuadra.plans import analysis_job as aj
+from cuadra.sources import grids as G
 from cuadra.streaming import access_streams, incremental
+from rows import JOBS_SCHEMA
 
 
 def _rows(df, cols):
@@ -103,6 +106,42 @@ def test_log_streams_over_several_files_lose_and_repeat_nothing(spark, sf0001, t
     assert _rows(access_streams.read_violations(spark, limits), cols) == _rows(access.rate_limit_windows(access_streams.on_time(log)), cols)
 
 
+def test_completed_windows_are_appended_once(spark, sf0001, tmp_path):
+    log = spark.read.parquet(os.path.join(sf0001, "access_log.parquet"))
+    edges = log.approxQuantile("request_id", [0.3, 0.7], 0.0)
+    parts = [log.where(F.col("request_id") <= edges[0]), log.where(F.col("request_id").between(edges[0] + 1, edges[1])), log.where(F.col("request_id") > edges[1])]
+    base = tmp_path / "base"
+    base.mkdir()
+    _in_files(log, base, parts).rename(base / "access_log.parquet")
+    table = access_streams.run_rate_limit_stream(spark, str(base), str(tmp_path / "limits"), 1)
+    cols = ["class", "client_ip", "window_start", "n"]
+    done = _rows(spark.read.schema(access_streams.VIOLATIONS).parquet(f"{tmp_path}/limits/completed"), cols)
+    until = log.agg(F.max("logged_at") - F.expr("interval 10 minutes")).first()[0]
+    assert done == _rows(access_streams.read_violations(spark, table).where(F.col("window_end") <= F.lit(until)), cols) and done
+
+
+def test_job_that_fails_later_gives_back_its_snapshot(spark, tmp_path):
+    header = [n for n, _ in G.PLANNED_REQUIRED]
+    good = {"actual": [["title"], ["COD CLIENTE", "COD UNID", "COD SERVICIO", "ESTADO"], ["C", "U", "S", "ACTIVO"]],
+            "planned": [header, ["C", "U", "S", "G", "2"]]}
+
+    def sheets(job, file_id, content):
+        return [(file_id * 100 + i, file_id + (side == "planned"), job, side, "S", i, cells) for side, rows in content.items() for i, cells in enumerate(rows, 10 * (side == "planned")) for i in [i % 10]]
+
+    month, at = dt.date(2025, 5, 1), dt.datetime(2025, 5, 2)
+    jobs = spark.createDataFrame([(j, 1, month, "queued", "api", at + dt.timedelta(hours=j), at, None, "", "a", "p") for j in (1, 2)], JOBS_SCHEMA)
+    number = lambda rows, start: [(start + i, *r[1:]) for i, r in enumerate(rows)]
+    frame = lambda rows: spark.createDataFrame(rows, G.GRID_SCHEMA)
+    first, second = number(sheets(1, 10, good), 0), number(sheets(2, 20, good), 100)
+    folder = str(tmp_path / "run")
+    incremental.process_jobs(spark, frame(first + second), jobs, folder, 0)
+    assert [r.job_id for r in incremental.current_snapshots(spark, folder).collect()] == [2]
+    broken = number(sheets(2, 30, {"planned": [["nothing"]]}), 200)
+    incremental.process_jobs(spark, frame(second + broken), jobs, folder, 1)
+    assert [r.job_id for r in incremental.current_snapshots(spark, folder).collect()] == [1]
+    assert {r.job_id for r in incremental.current_results(spark, folder, "merged").collect()} == {1}
+
+
 def test_sheets_of_one_side_may_arrive_first(spark, sf0001, tmp_path):
     grids = spark.read.parquet(os.path.join(sf0001, "upload_grids.parquet"))
     base = tmp_path / "base"
