@@ -86,7 +86,7 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document; learns from the labels of four fifths of them, by a checksum of their id."""
     docs = read(spark, base, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = toxicity.toxicity_model(docs.where(~held_out).join(read(spark, base, "labels").select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.toxicity_model(docs, read(spark, base, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

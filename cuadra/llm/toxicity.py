@@ -183,18 +183,20 @@ def fit_scale(x: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> np.ndarra
     return w
 
 
-def toxicity_model(labelled: DataFrame) -> ToxicityModel:
-    """Trains on labelled texts: ``text`` and ``toxic`` (1, 0; others are left out).
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Trains on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks with 1 or 0.
 
     At most about SAMPLE_TEXTS texts of each kind are used, chosen at random.
+    The labels are drawn first, so that only the drawn texts leave their place.
     """
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    held = {r.toxic: r.n for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    held = {r.toxic: r.n for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     none = ToxicityModel(np.zeros(64 ** 3, np.float32), 0.0, np.array([0.0, 0.0, 0.0, -3.0 if held.get(0) or not held else 3.0]))
     if len(held) < 2:
         return none
     share = F.when(F.col("toxic") == 1, SAMPLE_TEXTS / held[1]).otherwise(SAMPLE_TEXTS / held[0])
-    sample = materialize(labelled.where(F.rand(7) < share))
+    drawn = materialize(labels.where(F.rand(7) < share))
+    sample = materialize(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id").select("text", "toxic"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

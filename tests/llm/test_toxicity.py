@@ -24,7 +24,8 @@ def sentence(rng: random.Random, toxic: int, insults: list[str] = INSULTS) -> st
 def model(spark):
     rng = random.Random(3)
     rows = [(sentence(rng, i % 4 == 0), int(i % 4 == 0), "x") for i in range(600)] + [(None, 1, "x"), ("", 0, "x"), ("grobnik", None, "x")]
-    return toxicity.toxicity_model(spark.createDataFrame(rows, "text string, toxic int, score string"))
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, label int, toxic string")
+    return toxicity.toxicity_model(frame, frame.select("doc_id", F.col("label").alias("toxic")))
 
 
 def scores(spark, model, texts):
@@ -49,7 +50,7 @@ def test_odd_texts(spark, model):
     clean = sentence(random.Random(1), 0)
     found = scores(spark, model, [None, "", " \n", "日本語" * 50_000, (clean + " ") * 10_000, "x" * 3_000_000])
     assert all(0 <= s < 0.5 for s in found)
-    none = toxicity.toxicity_model(spark.createDataFrame([], "text string, toxic int"))
+    none = toxicity.toxicity_model(*[spark.createDataFrame([], f"doc_id bigint, {c}") for c in ("text string", "toxic int")])
     assert scores(spark, none, ["grobnik", None]) == pytest.approx([0.047] * 2, abs=0.001)
 
 
