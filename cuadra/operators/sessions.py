@@ -92,22 +92,3 @@ def prior_count(events: DataFrame, keys: list[str], ts_us: str, flag: str, chunk
     totals = totals.withColumn("__before", F.coalesce(F.sum("__tot").over(wk), F.lit(0))).drop("__tot")
     out = ev.join(totals, [*keys, "__chunk"])
     return out.withColumn(name, F.col("__before") + F.col("__within")).drop("__chunk", "__before", "__within")
-
-
-def previous_time(events: DataFrame, keys: list[str], ts_us: str, chunk_us: int = 3_600_000_000,
-                  tie: str | None = None, name: str = "prev_us") -> DataFrame:
-    """Add ``name``: the time of the key's previous event (null for its first).
-
-    Inside a (key, time chunk) it is a ``lag``; the first event of a chunk
-    takes the last time of the key's previous non-empty chunk from a table
-    of one row per chunk.
-    """
-    ev = events.withColumn("__chunk", F.floor(F.col(ts_us) / chunk_us))
-    order = [F.col(ts_us)] + ([F.col(tie)] if tie else [])
-    w = Window.partitionBy(*keys, "__chunk").orderBy(*order)
-    ev = ev.withColumn("__lag", F.lag(ts_us).over(w))
-    last = ev.groupBy(*keys, "__chunk").agg(F.max(ts_us).alias("__chunk_last"))
-    wk = Window.partitionBy(*keys).orderBy("__chunk")
-    last = last.withColumn("__before", F.lag("__chunk_last").over(wk)).drop("__chunk_last")
-    out = ev.join(last, [*keys, "__chunk"])
-    return out.withColumn(name, F.coalesce(F.col("__lag"), F.col("__before"))).drop("__chunk", "__lag", "__before")

@@ -40,3 +40,18 @@ def actual(spark, records):
 
 def planned(spark, records):
     return frame(spark, PLANNED_SCHEMA, records)
+
+
+def replay_limiter(times_us, limit, window_us, block_us):
+    """The limiter's rules, request by request: [blocked at, until, rejected requests]."""
+    blocks, count, start = [], 0, None
+    for t in times_us:
+        if blocks and t < blocks[-1][1]:
+            blocks[-1][2] += 1
+            continue
+        if start is None or t - start > window_us:
+            count, start = 0, t
+        count += 1
+        if count > limit:
+            blocks.append([t, t + block_us, 1])
+    return blocks

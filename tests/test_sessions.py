@@ -56,18 +56,3 @@ def test_first_events_and_prior_count(spark):
     for key, start, last, n in sequential([(k, t) for k, t, _, _ in events], 30):
         firsts = [t for _, t, _, _ in events if start <= t <= last][:3]
         assert by_start[start] == firsts
-
-
-def test_previous_time_across_chunks(spark):
-    from cuadra.operators.sessions import previous_time
-    rng = random.Random(5)
-    events, t = [], 0
-    for i in range(200):
-        t += rng.choice([0, 1, 3, 70])
-        events.append(("k" if i % 3 else "j", t, i))
-    df = spark.createDataFrame(events, "k string, t long, id long")
-    got = {r["id"]: r["prev_us"] for r in previous_time(df, ["k"], "t", chunk_us=20, tie="id").collect()}
-    last = {}
-    for k, t, i in sorted(events, key=lambda e: (e[0], e[1], e[2])):
-        assert got[i] == last.get(k)
-        last[k] = t
