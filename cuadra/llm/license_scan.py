@@ -5,6 +5,9 @@ is the least value of one hash over a window's 5-grams; a document's window
 that shares a band with a template's window retrieves that template, and the
 template's 5-grams are then looked for exactly in the text around the window.
 
+Names after an ``SPDX-License-Identifier:`` are too short for that, and are read
+by a rule of their own.
+
 Everything runs as DataFrame operations.
 """
 
@@ -23,7 +26,13 @@ WINDOW, STEP = 4, 2  # 5-grams in a window, and from one window to the next
 BANDS = 32
 NOTICE = 8  # 5-grams; a template of no more tells licences apart by single words and must match in full
 
-VERBS = ("licensed", "released", "distributed", "available", "published", "provided")
+MARK = "SPDX-License-Identifier:"
+NAME = r"[( \t]*[A-Za-z0-9][A-Za-z0-9.+-]*[) \t]*"
+TAG = rf"(?i){MARK}({NAME}(?:(?:AND|OR|WITH)[ \t]{NAME})*+)"
+# Endings and variants that the names in TEMPLATES leave out.
+TAG_VARIANTS = [(r"(?i)(-only|-or-later|\+|\.)$", ""), (r"(?i)^BSD-[0-9]-Clause$", "BSD"), (r"(?i)^GFDL-[0-9.]+$", "GFDL")]
+
+VERBS = ("is", "are", "licensed", "released", "distributed", "available", "published", "provided")
 CC_PARTS = {
     "BY": ["Attribution"], "SA": ["ShareAlike", "Share-Alike"], "NC": ["NonCommercial", "Non-Commercial"],
     "ND": ["NoDerivatives", "NoDerivs"],
@@ -52,7 +61,6 @@ def gnu(name: str, version: str, date: str) -> list[str]:
     return [
         f"under the terms of the {full} as published by the Free Software Foundation, either version {version} of the License",
         f"under the terms of version {version} of the {full}", f"{full} Version {version}, {date}",
-        f"SPDX-License-Identifier: {short}-{version}",
         *notices(*(f"{n} {v}{version}" for n in (full, short, f"GNU {short}") for v in ("version ", "v", "")), f"{short}v{version}", f"GNU {short}v{version}"),
     ]
 
@@ -75,7 +83,7 @@ TEMPLATES = {
         "Apache License Version 2.0, January 2004",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
-        "Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0",
+        "Licensed under the Apache License, Version 2.0",
         *notices("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0"),
     ],
     "MIT": [
@@ -86,7 +94,6 @@ TEMPLATES = {
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
-        "SPDX-License-Identifier: BSD-2-Clause", "SPDX-License-Identifier: BSD-3-Clause",
         *notices("BSD License", "BSD 2-Clause", "BSD 3-Clause", "2-Clause BSD", "3-Clause BSD", "New BSD License", "Simplified BSD License"),
     ],
     "ISC": [
@@ -99,6 +106,15 @@ TEMPLATES = {
     "LGPL-2.1": gnu("Lesser General Public", "2.1", "February 1999"),
     "LGPL-3.0": gnu("Lesser General Public", "3", "29 June 2007"),
     "AGPL-3.0": gnu("Affero General Public", "3", "19 November 2007"),
+    "GFDL": [
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License",
+        *notices("GNU Free Documentation License", "GNU FDL", "GFDL"),
+    ],
+    "OFL-1.1": [
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.", "SIL Open Font License Version 1.1",
+        "The goals of the Open Font License (OFL) are to stimulate worldwide development of collaborative font projects",
+        *notices("SIL Open Font License", "Open Font License", "SIL OFL"),
+    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Mozilla Public License Version 2.0", "Mozilla Public License 2.0",
@@ -120,7 +136,7 @@ TEMPLATES = {
         *notices("Unlicense"),
     ],
     "CC0-1.0": [
-        "has waived all copyright and related or neighboring rights to", "creativecommons.org/publicdomain/zero/1.0", "SPDX-License-Identifier: CC0-1.0",
+        "has waived all copyright and related or neighboring rights to", "creativecommons.org/publicdomain/zero/1.0",
         "CC0 1.0 Universal Public Domain Dedication", "Creative Commons CC0 1.0", "Creative Commons Zero 1.0", "Creative Commons Zero v1.0",
         *notices("CC0 1.0", "CC0", "Creative Commons Zero"),
     ],
@@ -151,13 +167,30 @@ def template_grams(spark: SparkSession, templates: dict[str, list[str]]) -> Data
     return spark.createDataFrame(rows, "license string, part int, text string").select("license", "part", word_grams(F.col("text")).alias("template"))
 
 
+def tagged_licenses(docs: DataFrame, names: list[str]) -> DataFrame:
+    """Licences named after an SPDX mark: doc_id, license, containment (1) and first_word.
+
+    Each name of an expression counts, but for exceptions after WITH. Names
+    take the spelling that ``names`` has for them.
+    """
+    tags = docs.where(F.col("text").rlike(f"(?i){MARK}")).select("doc_id", "text", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TAG), F.lit(0)))).alias("tag"))
+    before = F.split(F.substr("text", F.lit(1), F.instr("text", F.col("tag")) - 1), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    named = F.regexp_replace(F.regexp_extract("tag", TAG, 1), rf"(?i)[) \t]WITH[ \t]{NAME}", " ")
+    found = tags.select("doc_id", F.size(F.array_remove(before, "")).cast("bigint").alias("first_word"), F.explode(F.split(named, r"(?i)[() \t]+(?:(?:AND|OR)[() \t]+)?")).alias("name"))
+    name = F.col("name")
+    for pattern, kept in TAG_VARIANTS:
+        name = F.regexp_replace(name, pattern, kept)
+    known = F.create_map(*(F.lit(x) for n in names for x in (n.lower(), n)))
+    return found.where("name <> ''").select("doc_id", F.coalesce(known[F.lower(name)], name).alias("license"), F.lit(1.0).alias("containment"), "first_word")
+
+
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, containment: float = 0.8) -> DataFrame:
     """Licences whose text occurs in a document: doc_id, license, containment, first_word.
 
     A row for each document and licence with a template of which the given
     share of 5-grams (all of a short notice's) stands together in the text; ``containment`` is the best
     share and ``first_word`` where the earliest match begins, from 0, to the
-    precision of a window. Null, empty and other texts without words match
+    precision of a window. Licences named after an SPDX mark are found too, those without a template as well. Null, empty and other texts without words match
     nothing. Rows that share a doc_id are one document.
 
     ``templates`` is a fixed list of texts, so it is broadcast.
@@ -181,4 +214,5 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     near = F.slice("grams", start, F.col("at") + length + WINDOW - start)
     share = F.size(F.array_intersect("template", near)) / F.size(F.array_distinct("template"))
     found = found.select("doc_id", "license", (F.col("at") - 1).cast("bigint").alias("first_word"), share.alias("containment")).where(F.col("containment") >= F.when(length <= NOTICE, 1.0).otherwise(containment))
+    found = found.unionByName(tagged_licenses(docs, list(templates)))
     return found.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
