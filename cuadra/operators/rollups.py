@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.measures import diff_pct, ratio_pct, status
 from cuadra.functions.text import is_blank
+from cuadra.session import materialize
 
 SIN_ZONA = "Sin Zona"
 
@@ -84,6 +85,21 @@ def top_n(df: DataFrame, partition: list[str], order: list[Column], n: int, rank
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 
+def full_rank(df: DataFrame, key: str, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Every row's 1-based place within its key, without a task that sorts a whole key.
+
+    Rows are dealt by range of key and order, numbered within each range, and moved up by
+    the number of rows in the key's earlier ranges. The order must tell all rows apart.
+    """
+    dealt = materialize(df.repartitionByRange(F.col(key), *order).withColumn("_range", F.spark_partition_id()))
+    ranges = dealt.groupBy(key, "_range").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(F.col(key).alias("_key"), F.col("_range").alias("_at"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = dealt.withColumn("_place", F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order)))
+    placed = within.join(ranges, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_at")))
+    return placed.withColumn(rank_col, F.col("_before") + F.col("_place")).select(*df.columns, rank_col)
+
+
 def _sums(df: DataFrame, keys: list, count_name: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(
         F.sum("personal_real").cast("bigint").alias("pa"),
@@ -163,11 +179,8 @@ def client_group_summary(merged: DataFrame) -> DataFrame:
         F.round(F.col("total_real") - F.col("_p"), 2).alias("diferencia"),
         ratio_pct(F.col("total_real"), F.col("_p")).alias("cobertura"),
     )
-    w = Window.partitionBy("job_id").orderBy(
-        F.col("diferencia").desc(), F.col("cliente_final").asc_nulls_first(),
-        F.col("nombre_grupo_pa").asc_nulls_first(), F.col("nombre_grupo_sv").asc_nulls_first(),
-    )
-    return g.withColumn("rank", F.row_number().over(w).cast("bigint")).select(
+    order = [F.col("diferencia").desc(), *[F.col(c).asc_nulls_first() for c in ("cliente_final", "nombre_grupo_pa", "nombre_grupo_sv")]]
+    return full_rank(g, "job_id", order).select(
         "job_id", "rank", "cliente_final", "nombre_grupo_pa", "nombre_grupo_sv", "total_real",
         "total_estimado", "servicios", "diferencia", "cobertura",
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cuadra.operators import investigate as inv
 from cuadra.operators import jobs as J
-from cuadra.operators import history, merge, rollups, sides
+from cuadra.operators import breadth, history, merge, rollups, sides
 from cuadra.plans import run_store
 from cuadra.plans.periods import chosen_merged_input
 from cuadra.plans.reconciliation import merged_result, most_frequent_client
@@ -240,6 +240,21 @@ def stored_results(spark: SparkSession, base: str, tenant: int | None = None, mo
     return run_store.stored_merged(spark, store_root(spark, base), served)
 
 
+def tenant_breadth(spark: SparkSession, base: str, refresh: bool = True) -> DataFrame:
+    """Distinct clients, units and services that each tenant staffed in all its stored jobs, to about 1 %."""
+    if refresh:
+        refresh_store(spark, base)
+    return breadth.tenant_breadth(read_table(spark, base, "analysis_jobs"), run_store.stored_sketches(spark, store_root(spark, base)))
+
+
+def trailing_breadth(spark: SparkSession, base: str, months: int = 3, refresh: bool = True) -> DataFrame:
+    """The same over each month and the two before it, from the job that stands for each month."""
+    if refresh:
+        refresh_store(spark, base)
+    chosen = J.chosen_jobs(read_table(spark, base, "analysis_jobs"))
+    return breadth.trailing_breadth(chosen, run_store.stored_sketches(spark, store_root(spark, base)), months)
+
+
 # ------------------------------------------------------------ the analysis job
 
 STATUS = "run string, status string, error_message string, job_id bigint"

@@ -5,7 +5,8 @@ The store is a folder with
 * ``merged/run=<id>/``: merged rows by tenant, month and job, never changed once written;
 * ``runs/``: one row for each job of each refresh, with the run's id, the version of
   the input, and the job's figures. A job's newest row names its valid run;
-* ``documents/``: dashboard documents of runs, made when they are first asked for.
+* ``documents/`` and ``sketches/``: dashboard documents of runs and sketches of what they
+  staffed, made when they are first asked for.
 
 A refresh writes its row last, in one file: stopped halfway, it leaves the
 earlier runs valid, and what it had written is never read.
@@ -14,12 +15,13 @@ earlier runs valid, and what it had written is never read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cuadra.operators import dashboard, merge, metrics, rollups, sides
+from cuadra.operators import breadth, dashboard, merge, metrics, rollups, sides
 from cuadra.operators import jobs as J
 from cuadra.session import materialize
 from cuadra.sources.tables import by_copy_key, read_or_empty
@@ -136,14 +138,24 @@ def merged_schema(spark: SparkSession) -> T.StructType:
     return T.StructType([*empty.schema.fields, *keys])
 
 
-def stored_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The dashboard document of each job's valid run; documents that are not yet stored are made from the stored rows."""
-    path, none = f"{root}/documents", dashboard.Filters()
+def made_once(spark: SparkSession, root: str, table: str, schema: T.StructType, make: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``make`` gives for each job's valid run, by job_id; kept in ``table`` and made from stored rows only for runs that lack it."""
+    path, schema = f"{root}/{table}", T.StructType([T.StructField("run", T.StringType()), *schema.fields])
     runs = materialize(valid_runs(spark, root).where("n_keys > 0").select("run", "job_id"))
-    empty = metrics.filtered_document(spark.createDataFrame([], merged_schema(spark)), none)
-    schema = T.StructType([T.StructField("run", T.StringType()), *empty.schema.fields])
     missing = runs.join(read_or_empty(spark, path, schema), ["run", "job_id"], "left_anti")
     if not missing.isEmpty():
-        made = metrics.filtered_document(materialize(stored_merged(spark, root, missing)), none)
+        made = make(materialize(stored_merged(spark, root, missing)))
         missing.join(made, "job_id").select(schema.names).write.mode("append").parquet(path)
     return read_or_empty(spark, path, schema).join(runs, ["run", "job_id"], "left_semi").drop("run").dropDuplicates(["job_id"])
+
+
+def stored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard document of each job's valid run."""
+    make = lambda merged: metrics.filtered_document(merged, dashboard.Filters())
+    return made_once(spark, root, "documents", make(spark.createDataFrame([], merged_schema(spark))).schema, make)
+
+
+def stored_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Sketches of the clients, units and services that each job's valid run staffed."""
+    schema = breadth.job_sketches(spark.createDataFrame([], merged_schema(spark))).schema
+    return made_once(spark, root, "sketches", schema, breadth.job_sketches)

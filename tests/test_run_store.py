@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cuadra.operators import merge, sides
+from cuadra.operators import breadth, merge, sides
 from cuadra.plans import analysis_job, dashboard, periods, run_store
 from rows import JOBS_SCHEMA, actual, planned
 
@@ -124,3 +124,22 @@ def test_dashboards_answer_from_the_store(spark, base, monkeypatch):
     assert analysis_job.stored_results(spark, base, job_id=2, refresh=False).count() == 2
     found = {(r.tenant_id, r.period.month): (r.source, r.total_personal_asignado) for r in periods.period_metrics_fallback(spark, base).collect()}
     assert found == {(1, 1): ("snapshot", 2), (1, 2): ("snapshot", 1), (2, 2): ("snapshot", 1), (1, 3): ("snapshot", 0)}
+
+
+def test_breadth_comes_from_sketches(spark, base, monkeypatch):
+    counts = lambda rows, *keys: {tuple(r[k] for k in keys): (r.clients, r.units, r.services, r.n_jobs) for r in rows.collect()}
+    assert counts(analysis_job.tenant_breadth(spark, base), "tenant_id") == {(1,): (1, 1, 1, 2), (2,): (1, 1, 1, 1)}
+    monkeypatch.setattr(run_store, "stored_merged", lambda *_: 1 / 0)  # no stored row is read from here on
+    found = counts(analysis_job.trailing_breadth(spark, base, months=2, refresh=False), "tenant_id", "period")
+    assert {(t, p.month): n for (t, p), n in found.items()} == {(1, 1): (1, 1, 1, 1), (1, 2): (1, 1, 1, 2), (1, 3): (1, 1, 1, 1), (2, 2): (1, 1, 1, 1)}
+
+
+def test_sketches_stay_within_five_percent(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id % 6 as job_id", "concat('C', id % 5000) as cliente_final", "concat('U', id % 20000) as cod_unid", "concat('S', id % 7) as servicio_limpio", "1L as personal_real")
+    jobs = spark.range(6).selectExpr("id as job_id", "id % 2 as tenant_id")
+    exact = rows.join(jobs, "job_id").groupBy("tenant_id").agg(*[F.count_distinct(*keys).alias(n) for n, keys in breadth.LEVELS.items()])
+    exact = {r.tenant_id: r for r in exact.collect()}
+    found = breadth.tenant_breadth(jobs, breadth.job_sketches(rows)).collect()
+    assert len(found) == 2
+    assert all(abs(r[n] / exact[r.tenant_id][n] - 1) < 0.05 for r in found for n in breadth.LEVELS)
