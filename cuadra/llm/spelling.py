@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,30 +30,34 @@ from cuadra.session import materialize
 LEAST_LETTERS = 7
 LETTERS = r"[A-Za-zÀ-ÿ]{%d,}"
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-INDEX_WORDS = 40_000  # words of one index
+INDEX_WORDS = 20_000  # words of one index
 HELD_WORDS = 200_000  # different words that a task counts before it passes them on
 NARROW = 32  # intervals up to this width are followed suffix by suffix, wider ones by letter
 
 
-def vocabulary(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = 2) -> DataFrame:
+def vocabulary(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = 2,
+               text_of: Callable[..., str | None] | None = None) -> DataFrame:
     """Words of the column ``text`` and how often each occurs: word, n.
 
     A word is a whole run of Latin letters; only A-Z are lower-cased. Null and
-    empty texts have none.
+    empty texts have none. ``text_of`` makes each row's text from all its columns
+    where they hold it in another form; so a task needs one Python worker, not two.
     """
     pattern = LETTERS % least_letters
+    make = text_of or (lambda text: text)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, held = re.compile(pattern).findall, Counter()
         for batch in batches:
-            for text in batch.column(0):
-                held.update(find((text.as_py() or "").translate(LOWER)))
+            for row in zip(*batch.columns):
+                text = make(*[value.as_py() for value in row])
+                held.update(find((text or "").translate(LOWER)))
                 if len(held) > HELD_WORDS:
                     yield pa.RecordBatch.from_pydict({"word": list(held), "n": list(held.values())})
                     held.clear()
         yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())], ["word", "n"])
 
-    words = docs.select("text").mapInArrow(counted, "word string, n bigint")
+    words = (docs if text_of else docs.select("text")).mapInArrow(counted, "word string, n bigint")
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
