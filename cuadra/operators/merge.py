@@ -50,7 +50,9 @@ def merged_result(actual_side: DataFrame, planned_side: DataFrame) -> DataFrame:
 
     Attributes that a side was built without are left out.
     """
-    a = actual_side.withColumn("clave", join_key("cliente_final", "cod_unid", "servicio_limpio"))
+    a = actual_side
+    if "clave" not in a.columns:
+        a = a.withColumn("clave", join_key("cliente_final", "cod_unid", "servicio_limpio"))
     p = (
         planned_side.withColumnsRenamed(
             {"cliente_final": "cliente_final_right", "servicio_limpio": "servicio_limpio_right"}

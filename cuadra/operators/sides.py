@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.functions.text import clean_text, is_blank, is_valid_key, null_tokens, strip_ws
+from cuadra.functions.text import clean_text, is_blank, is_valid_key, join_key, null_tokens, strip_ws
 
 # Statuses of assigned staff that are leaving and do not count, after cleaning.
 EXCLUDED_ACTUAL_STATUSES = (
@@ -125,21 +125,28 @@ def _first_row(order, attributes, ok) -> Column:
     return F.min(F.when(ok, F.struct(*[F.col(c) for c in order], *attrs))).alias("_first")
 
 
-def side_actual(staff: DataFrame, attributes=ACTUAL_ATTRIBUTES) -> DataFrame:
+def side_actual(staff: DataFrame, attributes=ACTUAL_ATTRIBUTES, by_key: bool = False) -> DataFrame:
     """Assigned staff aggregated to head-count per cleaned key, with the ``attributes`` of its first row.
 
     Whole-row repeats count once: ``distinct`` over the cleaned projection
     (which includes ``row_id``) is a hash aggregate, and it reuses the
     row_id partitioning of a spread scan. It carries every attribute asked
     for, so callers that need figures only should ask for none.
+
+    ``by_key`` deals the rows out by job and text key ``clave`` instead, which the
+    result then has too: copies, keys and the join with the planned side meet in one
+    shuffle. One task then holds all of a key's rows in a job, at most one sheet.
     """
     needed = ["job_id", "row_id", "row_no", *ACTUAL_KEYS, *[src for _, src in attributes], "status_ok", "key_ok"]
-    rows = clean_actual_rows(staff).select(*dict.fromkeys(needed)).distinct()
+    rows, keys = clean_actual_rows(staff).select(*dict.fromkeys(needed)), ["job_id", *ACTUAL_KEYS]
+    if by_key:
+        rows, keys = rows.withColumn("clave", join_key(*ACTUAL_KEYS)).repartition("job_id", "clave"), [*keys, "clave"]
+    rows = rows.distinct()
     ok = F.col("status_ok") & F.col("key_ok")
     first = [_first_row(("row_no", "row_id"), attributes, ok)] if attributes else []
-    agg = rows.groupBy("job_id", *ACTUAL_KEYS).agg(F.count_if(ok).alias("personal_real"), *first)
+    agg = rows.groupBy(*keys).agg(F.count_if(ok).alias("personal_real"), *first)
     return agg.filter(F.col("personal_real") > 0).select(
-        "job_id", *ACTUAL_KEYS, "personal_real", *[F.col(f"_first.{out}").alias(out) for out, _ in attributes]
+        *keys, "personal_real", *[F.col(f"_first.{out}").alias(out) for out, _ in attributes]
     )
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from cuadra.operators import breadth, dashboard, merge, metrics, rollups, sides
 from cuadra.operators import jobs as J
 from cuadra.session import materialize
-from cuadra.sources.tables import by_copy_key, read_or_empty
+from cuadra.sources.tables import read_or_empty
 
 RUNNABLE_STATUSES = ("succeeded", "running")
 SUMMARY = {"n_keys": "bigint", "total_real": "bigint", "total_estimado": "double", "coincidencias": "bigint"}
@@ -63,10 +63,10 @@ def valid_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merged_of(staff: DataFrame, planned: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Merged rows of the given jobs only."""
-    ids = jobs.select("job_id")
+    """Merged rows of the given jobs only. Their ids go to the rows, which stay where they are."""
+    ids = F.broadcast(jobs.select("job_id"))
     return merge.merged_result(
-        sides.side_actual(by_copy_key(staff.join(ids, "job_id", "left_semi"), "assigned_staff")),
+        sides.side_actual(staff.join(ids, "job_id", "left_semi"), by_key=True),
         sides.side_planned(planned.join(ids, "job_id", "left_semi")))
 
 
@@ -104,7 +104,7 @@ def refresh(jobs: DataFrame, staff: DataFrame, planned: DataFrame, root: str) ->
     if not stale.isEmpty():
         last = read_or_empty(spark, f"{root}/runs", RUNS).agg(F.max("refresh")).first()[0] or 0
         run = str(uuid.uuid4())
-        rows = merged_of(staff, planned, stale).join(stale.select("job_id", "tenant_id", "period"), "job_id")
+        rows = merged_of(staff, planned, stale).join(F.broadcast(stale.select("job_id", "tenant_id", "period")), "job_id")
         # One job's rows go to few files, however many tasks the join had; large jobs are still split.
         rows.hint("rebalance", "tenant_id", "period", "job_id").write.partitionBy("tenant_id", "period", "job_id").parquet(f"{root}/merged/run={run}")
         written = read_or_empty(spark, f"{root}/merged/run={run}", rows.schema)

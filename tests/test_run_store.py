@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cuadra.operators import breadth, merge, sides
 from cuadra.plans import analysis_job, dashboard, periods, run_store
+from cuadra.session import materialize
 from rows import JOBS_SCHEMA, actual, planned
 
 
@@ -143,3 +144,16 @@ def test_sketches_stay_within_five_percent(spark):
     found = breadth.tenant_breadth(jobs, breadth.job_sketches(rows)).collect()
     assert len(found) == 2
     assert all(abs(r[n] / exact[r.tenant_id][n] - 1) < 0.05 for r in found for n in breadth.LEVELS)
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_staff_rows_are_shuffled_once(spark):
+    jobs = materialize(spark.createDataFrame([(1,), (2,)], "job_id bigint"))
+    staff, plan = actual(spark, STAFF), planned(spark, PLAN)
+    alone = merge.merged_result(sides.side_actual(staff), sides.side_planned(plan))
+    merged = run_store.merged_of(staff, plan, jobs)
+    assert shuffles(merged) == 1 + shuffles(sides.side_planned(plan)) + 1  # staff, planned lines, planned keys for the join
+    assert sorted(map(repr, merged.collect())) == sorted(map(repr, alone.where("job_id in (1, 2)").collect()))
