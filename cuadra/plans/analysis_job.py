@@ -82,14 +82,13 @@ def write_report(datasets: dict[str, DataFrame], root: str, some_jobs: bool = Fa
     """
     spark = next(iter(datasets.values())).sparkSession
     folder = f"{root}/{uuid.uuid4()}"
-    manifest = None
     for sheet, df in datasets.items():
-        df.withColumn("sheet", F.lit(sheet)).write.mode("append").partitionBy("job_id", "sheet").parquet(folder)
-    for sheet, df in datasets.items():
-        # Only the sheet's own partitions are read; its rows are counted from the written files.
-        written = spark.read.schema(df.select("job_id").schema.add("sheet", "string")).parquet(folder).where(F.col("sheet") == sheet)
-        counts = written.groupBy("job_id", "sheet").agg(F.count(F.lit(1)).alias("rows"))
-        manifest = counts if manifest is None else manifest.unionByName(counts)
+        # One job's rows go to few files, however many tasks and jobs there are; large jobs are still split.
+        df.withColumn("sheet", F.lit(sheet)).hint("rebalance", "job_id").write.mode("append").partitionBy("job_id", "sheet").parquet(folder)
+    # Rows are counted from the written files, which are listed once for all sheets.
+    keys = next(iter(datasets.values())).select("job_id").schema.add("sheet", "string")
+    manifest = spark.read.schema(keys).parquet(folder).groupBy("job_id", "sheet").agg(F.count(F.lit(1)).alias("rows"))
+    manifest = manifest.repartition(spark.sparkContext.defaultParallelism, "job_id")
     path = F.concat(F.lit(f"{folder}/job_id="), F.col("job_id").cast("string"), F.lit("/sheet="), "sheet")
     overwrite = "dynamic" if some_jobs else "static"
     manifest.select("job_id", "sheet", "rows", path.alias("path")).write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("job_id").parquet(f"{root}/_manifest")

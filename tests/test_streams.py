@@ -170,3 +170,9 @@ def test_report_of_a_rerun_has_no_old_sheets(spark, tmp_path):
     again = aj.write_report({"all": rows.where("job_id = 1"), "second": rows.limit(0)}, str(tmp_path / "r"))
     assert manifest(again) == [(1, "all", 2)]
     assert sorted(r.x for r in spark.read.parquet(again.first().path).collect()) == ["a", "b"]
+
+
+def test_report_has_one_file_for_each_sheet_of_a_job(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id % 2 as job_id", "id as x").repartition(8)
+    manifest = aj.write_report({"all": rows}, str(tmp_path / "r")).collect()
+    assert [len(spark.read.parquet(m.path).inputFiles()) for m in manifest] == [1, 1]
