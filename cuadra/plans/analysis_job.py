@@ -20,7 +20,7 @@ from cuadra.operators import jobs as J
 from cuadra.operators import breadth, history, merge, rollups, sides
 from cuadra.plans import run_store
 from cuadra.plans.periods import chosen_merged_input
-from cuadra.plans.reconciliation import merged_result, most_frequent_client
+from cuadra.plans.reconciliation import most_frequent_client
 from cuadra.session import materialize
 from cuadra.sources.tables import by_copy_key, read_table
 from cuadra.streaming.sources import run_folder
@@ -116,9 +116,11 @@ def notebook_report_datasets(merged: DataFrame, client: str | None, threshold: f
 
 def _merged_for_reports(spark: SparkSession, base: str) -> DataFrame:
     """Merged rows of all jobs, written once and read back for the report writers."""
-    root = run_folder(spark, "report-input", base)
-    _overwrite_partitions(merged_result(spark, base), f"{root}/merged", ["job_id"])
-    return spark.read.parquet(f"{root}/merged")
+    folder = f"{run_folder(spark, 'report-input', base)}/{uuid.uuid4()}"
+    staff, planned = read_table(spark, base, "assigned_staff"), read_table(spark, base, "planned_services")
+    merged = merge.merged_result(sides.side_actual(staff, by_key=True), sides.side_planned(planned))
+    merged.write.parquet(folder)
+    return spark.read.schema(merged.schema).parquet(folder)
 
 
 def analysis_report(spark: SparkSession, base: str) -> DataFrame:
