@@ -142,9 +142,9 @@ def made_once(spark: SparkSession, root: str, table: str, schema: T.StructType,
     """What ``make`` gives for each job's valid run, by job_id; kept in ``table`` and made from stored rows only for runs that lack it."""
     path, schema = f"{root}/{table}", T.StructType([T.StructField("run", T.StringType()), *schema.fields])
     runs = materialize(valid_runs(spark, root).where("n_keys > 0").select("run", "job_id"))
-    missing = runs.join(read_or_empty(spark, path, schema), ["run", "job_id"], "left_anti")
+    missing = materialize(runs.join(read_or_empty(spark, path, schema), ["run", "job_id"], "left_anti"))
     if not missing.isEmpty():
-        made = make(materialize(stored_merged(spark, root, missing)))
+        made = make(stored_merged(spark, root, missing))  # stored already: each pass reads only the columns it needs
         missing.join(made, "job_id").select(schema.names).write.mode("append").parquet(path)
     return read_or_empty(spark, path, schema).join(runs, ["run", "job_id"], "left_semi").drop("run").dropDuplicates(["job_id"])
 
