@@ -75,12 +75,12 @@ def most_frequent_client(spark: SparkSession, base: str) -> tuple[str | None, st
     """The most frequent client code of the actual rows and its most frequent unit.
 
     Used as the default drill-down entity. Only the two winning values reach
-    the driver; the counts are grouped aggregates.
+    the driver; both come from one count of rows by client and unit.
     """
     staff = actual_rows(spark, base).select("row_id", "cod_cliente", "cod_unid").distinct()
+    staff = materialize(staff.filter(F.col("cod_cliente").isNotNull()).groupBy("cod_cliente", "cod_unid").count())
     top = (
-        staff.filter(F.col("cod_cliente").isNotNull())
-        .groupBy("cod_cliente").count()
+        staff.groupBy("cod_cliente").agg(F.sum("count").alias("count"))
         .orderBy(F.col("count").desc(), F.col("cod_cliente").asc())
         .first()
     )
@@ -89,7 +89,6 @@ def most_frequent_client(spark: SparkSession, base: str) -> tuple[str | None, st
     client = top["cod_cliente"]
     unit = (
         staff.filter((F.col("cod_cliente") == client) & F.col("cod_unid").isNotNull())
-        .groupBy("cod_unid").count()
         .orderBy(F.col("count").desc(), F.col("cod_unid").asc())
         .first()
     )
