@@ -156,8 +156,7 @@ def jobs_with_status(planned: DataFrame) -> DataFrame:
     """Jobs whose planned sheet carries an approval status on some line.
 
     One row per job: partial aggregation keeps the shuffle to a handful of
-    rows per partition, and the result is small enough for the adaptive
-    planner to broadcast when it measures it so.
+    rows per partition, and the result is small enough to broadcast.
     """
     return planned.filter(F.col("estado").isNotNull()).groupBy("job_id").agg(F.lit(True).alias("_has_status"))
 
@@ -184,33 +183,21 @@ def clean_planned_rows(planned: DataFrame) -> DataFrame:
     """Clean planned lines and flag the approval and key rules.
 
     Lines of a job whose status column is empty throughout count as approved
-    (the sheet has no status column).
+    (the sheet has no status column). The jobs with statuses are broadcast, so
+    that no line is shuffled for them.
     """
-    rows = clean_planned_text(planned).join(jobs_with_status(planned), "job_id", "left")
+    rows = clean_planned_text(planned).join(F.broadcast(jobs_with_status(planned)), "job_id", "left")
     return rows.withColumn("approved", F.col("approved") | F.col("_has_status").isNull()).drop("_has_status")
 
 
 def side_planned(planned: DataFrame) -> DataFrame:
-    """Approved planned lines aggregated to head-count per cleaned key.
-
-    Each key is summed twice, over its approved lines and over all of them;
-    whether a job's sheet has statuses then decides between the two. So the
-    lookup of the job meets one row per key and never the lines themselves.
-    """
-    def figures(ok: Column, of: str) -> list[Column]:
-        quantity = F.sum(F.when(ok, F.coalesce(F.col("required_qty"), F.lit(0.0))))
-        return [F.count_if(ok).alias(f"{of}_n"), F.round(F.coalesce(quantity, F.lit(0.0)), 2).alias(f"{of}_qty"),
-                _first_row(("row_no", "row_id"), PLANNED_ATTRIBUTES, ok).alias(f"{of}_first")]
-
-    keys = clean_planned_text(planned).groupBy("job_id", *PLANNED_KEYS).agg(
-        *figures(F.col("key_ok") & F.col("approved"), "approved"), *figures(F.col("key_ok"), "all"))
-
-    def chosen(figure: str) -> Column:
-        return F.when(F.col("_has_status"), F.col(f"approved_{figure}")).otherwise(F.col(f"all_{figure}"))
-
-    rows = keys.where("all_n > 0").join(jobs_with_status(planned), "job_id", "left").where(chosen("n") > 0)
-    rows = rows.select("job_id", *PLANNED_KEYS, chosen("qty").alias("personal_estimado"), chosen("first").alias("_first"))
-    return rows.select(
+    """Approved planned lines aggregated to head-count per cleaned key."""
+    ok = F.col("approved") & F.col("key_ok")
+    quantity = F.sum(F.when(ok, F.coalesce(F.col("required_qty"), F.lit(0.0))))
+    keys = clean_planned_rows(planned).groupBy("job_id", *PLANNED_KEYS).agg(
+        F.count_if(ok).alias("_n"), F.round(F.coalesce(quantity, F.lit(0.0)), 2).alias("personal_estimado"),
+        _first_row(("row_no", "row_id"), PLANNED_ATTRIBUTES, ok))
+    return keys.where("_n > 0").select(
         "job_id", *PLANNED_KEYS, "personal_estimado", *[F.col(f"_first.{out}").alias(out) for out, _ in PLANNED_ATTRIBUTES])
 
 

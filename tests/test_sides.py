@@ -83,3 +83,8 @@ def test_row_accounting_adds_up(spark, sf0001):
         assert r["pa_rows"] == r["pa_excluded_status"] + r["pa_invalid_key"] + r["pa_kept"]
         assert r["sv_rows"] == r["sv_not_approved"] + r["sv_invalid_key"] + r["sv_kept"]
         assert r["pa_kept"] == side.get(r["job_id"], 0)
+
+
+def test_planned_lines_are_shuffled_for_their_keys_only(spark):
+    plan = sides.side_planned(planned(spark, []))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # keys, and the jobs that have statuses
