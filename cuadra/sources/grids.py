@@ -88,14 +88,17 @@ DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
 
 
 def _candidates(spark: SparkSession) -> DataFrame:
-    """(name, name_order, cand_order, norm) for every required name and alias."""
+    """(name, name_order, cand_order, norm) for every required name and alias.
+
+    As literals of the plan: a list of rows would start Python workers on the executors.
+    """
     aliases = dict(PLANNED_ALIASES)
     rows = []
     for i, (name, _) in enumerate(PLANNED_REQUIRED):
         for j, cand in enumerate((name, *aliases.get(name, ()))):
-            rows.append((name, i, j, norm_header_py(cand)))
-    schema = "name string, name_order int, cand_order int, norm string"
-    return spark.createDataFrame(rows, schema)
+            row = {"name": name, "name_order": i, "cand_order": j, "norm": norm_header_py(cand)}
+            rows.append(F.struct(*[F.lit(value).alias(column) for column, value in row.items()]))
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def header_rows(grids: DataFrame) -> DataFrame:

@@ -72,3 +72,7 @@ def test_validation_and_ingestion(grids):
     assert all(k[0] in (1, 2) for k in planned)
     actual = G.ingest_actual(grids, rep, names).collect()
     assert [(r["file_id"], r["row_no"], r["cod_cliente"], r["departamento"]) for r in actual] == [(5, 2, "C1", None)]
+
+
+def test_header_names_need_no_python_workers(spark):
+    assert "ExistingRDD" not in G._candidates(spark)._jdf.queryExecution().executedPlan().toString()
